@@ -56,11 +56,12 @@ def add_next_value(df: DataFrame, order_col: str, out_col: str,
 def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
                 group_cols: Sequence[str] = (), descending: bool = False,
                 agg: str = "sum", inclusive: bool = True,
-                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                n_buckets: int = DEFAULT_BUCKETS, tie_cols: Sequence[str] = ()) -> DataFrame:
     """Running ``agg`` ('sum' or 'max') of ``cols`` (source -> output) in order.
 
-    ``df`` must hold each ``order_col`` value once per group, so the running
-    value is well defined without a tie rule.  ``descending`` runs from the
+    ``df`` should hold each ``order_col`` value once per group; otherwise
+    ``tie_cols`` order equal values (a row-at-a-time frame, so every row
+    gets its own running value).  ``descending`` runs from the
     largest value down; ``inclusive=False`` covers only strictly earlier rows
     (NULL for a sum or max over nothing, reported as 0 for sums).
     """
@@ -76,7 +77,7 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
                                      for src in cols])
     df = df.join(offsets, g + [b], "inner")
     end = 0 if inclusive else -1
-    upto = Window.partitionBy(*g, b).orderBy(key).rowsBetween(Window.unboundedPreceding, end)
+    upto = Window.partitionBy(*g, b).orderBy(key, *tie_cols).rowsBetween(Window.unboundedPreceding, end)
     for src, out in cols.items():
         within = fn(src).over(upto)
         off = F.col(f"__off_{src}")
@@ -86,3 +87,13 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
             value = F.greatest(off, within)
         df = df.withColumn(out, value)
     return df.drop(key, b, *[f"__off_{src}" for src in cols])
+
+
+def add_row_number(df: DataFrame, order_col: str, out_col: str, group_cols: Sequence[str] = (),
+                   tie_cols: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """1-based position of each row in ``order_col`` (then ``tie_cols``)
+    order within its group, without a single-partition window."""
+    out = df.withColumn("__one", F.lit(1))
+    out = add_running(out, order_col, {"__one": out_col}, group_cols=group_cols,
+                      tie_cols=tie_cols, n_buckets=n_buckets)
+    return out.drop("__one")

@@ -64,7 +64,8 @@ def build_nodes(ens: Ensemble) -> NodeArrays:
     for ti, t in enumerate(ens.trees):
         for n in t.cover:
             pos[(ti, n)] = len(pos)
-    g = len(pos)
+    sentinel = len(pos)
+    g = sentinel + 1
     feat = np.zeros(g, dtype=np.int64)
     thr = np.zeros(g)
     left = np.arange(g)
@@ -83,9 +84,12 @@ def build_nodes(ens: Ensemble) -> NodeArrays:
                 value[i] = t.leaf_value.get(n, 0.0)
                 continue
             leaf[i] = False
-            feat[i], thr[i], defl[i] = index[t.feature[n]], t.threshold[n], t.default_left[n]
-            left[i], right[i] = pos[(ti, t.left[n])], pos[(ti, t.right[n])]
-            stack += [(t.left[n], d + 1), (t.right[n], d + 1)]
+            feat[i], defl[i] = index.get(t.feature[n], len(index)), t.default_left[n]
+            thr[i] = np.nan if t.threshold[n] is None else t.threshold[n]
+            # A child missing from the table acts as a leaf worth 0.
+            left[i] = pos.get((ti, t.left[n]), sentinel)
+            right[i] = pos.get((ti, t.right[n]), sentinel)
+            stack += [(c, d + 1) for c in (t.left[n], t.right[n]) if (ti, c) in pos]
     roots = np.array([pos[(ti, 0)] for ti in range(len(ens.trees))], dtype=np.int64)
     return NodeArrays(roots, feat, thr, left, right, defl, leaf, value, depth, ens.base_margin)
 
@@ -94,6 +98,7 @@ def margin_batch(x: np.ndarray, nodes: NodeArrays) -> np.ndarray:
     """Margins (B,) for rows ``x`` (B, M); NaN marks a missing value.
     A feature below the threshold goes left, a missing one follows the
     node's default side."""
+    x = np.concatenate([x, np.full((x.shape[0], 1), np.nan)], axis=1)
     idx = np.broadcast_to(nodes.roots[None, :], (x.shape[0], nodes.roots.size)).copy()
     rows = np.arange(x.shape[0])[:, None]
     for _ in range(nodes.depth):
@@ -184,9 +189,12 @@ def build_paths(ens: Ensemble) -> PathArrays:
                 paths.append((path, t.leaf_value.get(node, 0.0)))
                 continue
             parent_cover = t.cover[node]
+            thr = np.nan if t.threshold[node] is None else t.threshold[node]
             for child, go_left in ((t.left[node], True), (t.right[node], False)):
+                if child not in t.cover:
+                    continue
                 ratio = (t.cover[child] / parent_cover) if parent_cover else 0.0
-                stack.append((child, path + [(index[t.feature[node]], t.threshold[node], go_left,
+                stack.append((child, path + [(index.get(t.feature[node], len(index)), thr, go_left,
                                               t.default_left[node], ratio)]))
     depth = max(1, max(len(p) for p, _ in paths))
     n_leaves = len(paths)
@@ -211,7 +219,7 @@ def build_paths(ens: Ensemble) -> PathArrays:
             slot_z[li, s] *= ratio
     flat_feat = slot_feat.reshape(-1)
     onehot = np.zeros((flat_feat.size, len(ens.features)))
-    used = flat_feat >= 0
+    used = (flat_feat >= 0) & (flat_feat < len(ens.features))
     onehot[np.nonzero(used)[0], flat_feat[used]] = 1.0
     base = ens.base_margin + float(np.sum(leaf_value * np.prod(slot_z, axis=1)))
     return PathArrays(node_feat, node_thr, node_left, node_defl, node_valid, node_bit,
@@ -220,6 +228,7 @@ def build_paths(ens: Ensemble) -> PathArrays:
 
 def shap_batch(x: np.ndarray, p: PathArrays) -> np.ndarray:
     """Attributions (B, M) for rows ``x`` (B, M); NaN marks a missing value."""
+    x = np.concatenate([x, np.full((x.shape[0], 1), np.nan)], axis=1)
     xv = x[:, p.node_feat]                                      # (B, L, D)
     with np.errstate(invalid="ignore"):
         goes_left = np.where(np.isnan(xv), p.node_defl[None], xv < p.node_thr[None])
@@ -230,7 +239,7 @@ def shap_batch(x: np.ndarray, p: PathArrays) -> np.ndarray:
     pattern = (p.table.shape[1] - 1) & ~failed_bits            # (B, L)
     leaves = np.arange(pattern.shape[1])[None, :]
     contrib = p.table[leaves, pattern]                          # (B, L, D)
-    return contrib.reshape(x.shape[0], -1) @ p.onehot
+    return contrib.reshape(pattern.shape[0], -1) @ p.onehot
 
 
 def shap_frame_fn(paths: PathArrays, features: list[str], batch_rows: int = 256):

@@ -63,7 +63,7 @@ def load_ensemble(tree_nodes: DataFrame, registry: DataFrame, model: str) -> Ens
             t.threshold[n] = r["threshold"]
             t.left[n] = r["left_child"]
             t.right[n] = r["right_child"]
-            t.default_left[n] = bool(r["default_left"])
+            t.default_left[n] = bool(r["default_left"])  # unknown direction: right
         else:
             t.leaf_value[n] = r["leaf_value"] if r["leaf_value"] is not None else 0.0
     trees = [by_tree[k] for k in sorted(by_tree)]
