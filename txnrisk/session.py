@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is the only executor.
+        conf["spark.driver.memory"] = "16g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
