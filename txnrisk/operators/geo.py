@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import add_next_value, add_running
+from txnrisk.session import checkpoint_root
 
 LOWER = "lower_bound_ip_address"
 UPPER = "upper_bound_ip_address"
@@ -99,6 +100,14 @@ def contain_intervals(ranges: DataFrame) -> DataFrame:
     return covered.groupBy("start", "end").agg(F.min_by(COUNTRY, winner_key).alias(COUNTRY))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table to the shared checkpoint folder once, so
+    its size check and the join that follows read it instead of recomputing
+    it (and its lineage is cut)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _span(df: DataFrame, start: str, end: str) -> tuple[int, int, int]:
     row = df.agg(F.count(F.lit(1)), F.min(start), F.max(end)).first()
     return int(row[0]), int(row[1] or 0), int(row[2] or 0)
@@ -121,6 +130,7 @@ def lookup_intervals(df: DataFrame, key: str, intervals: DataFrame, out_col: str
     ``default``) lands in ``out_col``.  ``key_expr`` overrides the key column
     (used for clamping); the row count of ``df`` is unchanged.
     """
+    intervals = materialize(intervals)
     n, lo, hi = _span(intervals, "start", "end")
     shift = _shift_for(hi - lo if n else 0, max(n, 1))
     bucketed = intervals.select(
@@ -151,7 +161,7 @@ def lookup_contain(df: DataFrame, key: str, ranges: DataFrame, out_col: str = CO
 def lookup_asof(df: DataFrame, key: str, ranges: DataFrame, out_col: str = COUNTRY,
                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Country by the as-of rule, with its clamps; 'Unknown' for a NULL country."""
-    intervals = asof_intervals(ranges)
+    intervals = materialize(asof_intervals(ranges))
     n, lo, hi = _span(intervals, "start", "end")
     if n == 0:
         return df.withColumn(out_col, F.lit(UNKNOWN))

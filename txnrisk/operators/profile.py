@@ -142,7 +142,9 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
         F.max(F.when(F.col("side") == 0, F.col(value_col))).alias("__v0"),
         F.max(F.when(F.col("side") == 1, F.col(value_col))).alias("__v1"))
     frac = F.col("__pos") - F.floor("__pos")
-    value = F.col("__v0") + (F.col("__v1") - F.col("__v0")) * frac
+    # Interpolate from the nearer order statistic, as NumPy does.
+    value = F.when(frac >= 0.5, F.col("__v1") - (F.col("__v1") - F.col("__v0")) * (1 - frac)) \
+        .otherwise(F.col("__v0") + (F.col("__v1") - F.col("__v0")) * frac)
     value = F.when(F.col("__v0") == F.col("__v1"), F.col("__v0")).otherwise(value)
     long_q = picked.select(*g, "q", value.alias("__qv"))
     return long_q.groupBy(*g).pivot("q", list(qs)).agg(F.first("__qv"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +67,15 @@ def build_purchase_model_matrix(spark: SparkSession, data_dir: str,
     written below ``output_path`` (a fresh folder under the shared work
     folder by default) and the written table is returned.
     """
-    matrix, scaler, encoder = purchase_model_matrix(engineered(spark, data_dir))
+    feats = engineered(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    matrix, scaler, encoder = purchase_model_matrix(feats)
     out = output_path or work_path(spark, "purchase_model_matrix")
     scaler.save(spark, f"{out}/scaler")
-    category_table(engineered(spark, data_dir), CATEGORICAL_FEATURES).drop("__col_order") \
+    category_table(feats, CATEGORICAL_FEATURES).drop("__col_order") \
         .coalesce(1).write.parquet(f"{out}/categories")
-    return write_table(matrix, f"{out}/table")
+    result = write_table(matrix, f"{out}/table")
+    feats.unpersist()
+    return result
 
 
 BUILD_PURCHASE_MODEL_MATRIX_SQL = "WITH " + ENGINEERED_SQL_CTE + """,
