@@ -121,17 +121,37 @@ def _shift_for(span: int, n: int) -> int:
     return shift
 
 
+_BUILT: dict[tuple, tuple[DataFrame, int, int, int]] = {}
+
+
+def built_intervals(ranges: DataFrame, rule: str) -> tuple[DataFrame, int, int, int]:
+    """The materialised interval table of ``rule`` for ``ranges`` with its
+    count and span, built once per session and block table (keyed, like
+    Spark's own cache, by the semantic plan of ``ranges``)."""
+    key = (id(ranges.sparkSession), rule, ranges.semanticHash())
+    if key not in _BUILT:
+        build = contain_intervals if rule == "contain" else asof_intervals
+        intervals = materialize(build(ranges))
+        n, lo, hi = _span(intervals, "start", "end")
+        _BUILT[key] = (intervals, n, lo, hi)
+    return _BUILT[key]
+
+
 def lookup_intervals(df: DataFrame, key: str, intervals: DataFrame, out_col: str,
                      default: str | None = UNKNOWN, key_expr=None,
-                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+                     span: tuple[int, int, int] | None = None) -> DataFrame:
     """Left-join each row of ``df`` to the disjoint interval containing its key.
 
     ``intervals`` has ``start, end, country``; the matched country (or
     ``default``) lands in ``out_col``.  ``key_expr`` overrides the key column
-    (used for clamping); the row count of ``df`` is unchanged.
+    (used for clamping); the row count of ``df`` is unchanged.  ``span``
+    (count, lowest start, highest end) may be passed when already known.
     """
-    intervals = materialize(intervals)
-    n, lo, hi = _span(intervals, "start", "end")
+    if span is None:
+        intervals = materialize(intervals)
+        span = _span(intervals, "start", "end")
+    n, lo, hi = span
     shift = _shift_for(hi - lo if n else 0, max(n, 1))
     bucketed = intervals.select(
         F.explode(F.sequence(F.shiftright("start", shift), F.shiftright("end", shift))).alias("__iv_b"),
@@ -154,20 +174,20 @@ def lookup_intervals(df: DataFrame, key: str, intervals: DataFrame, out_col: str
 def lookup_contain(df: DataFrame, key: str, ranges: DataFrame, out_col: str = COUNTRY,
                    broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Country of the block containing ``key``, else 'Unknown'."""
-    return lookup_intervals(df, key, contain_intervals(ranges), out_col,
-                            broadcast_max_rows=broadcast_max_rows)
+    intervals, n, lo, hi = built_intervals(ranges, "contain")
+    return lookup_intervals(df, key, intervals, out_col, broadcast_max_rows=broadcast_max_rows,
+                            span=(n, lo, hi))
 
 
 def lookup_asof(df: DataFrame, key: str, ranges: DataFrame, out_col: str = COUNTRY,
                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Country by the as-of rule, with its clamps; 'Unknown' for a NULL country."""
-    intervals = materialize(asof_intervals(ranges))
-    n, lo, hi = _span(intervals, "start", "end")
+    intervals, n, lo, hi = built_intervals(ranges, "asof")
     if n == 0:
         return df.withColumn(out_col, F.lit(UNKNOWN))
     clamped = F.least(F.greatest(F.coalesce(F.col(key), F.lit(hi)), F.lit(lo)), F.lit(hi))
     return lookup_intervals(df, key, intervals.drop("kind"), out_col, key_expr=clamped,
-                            broadcast_max_rows=broadcast_max_rows)
+                            broadcast_max_rows=broadcast_max_rows, span=(n, lo, hi))
 
 
 def validate_ranges(ranges: DataFrame) -> DataFrame:

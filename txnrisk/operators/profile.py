@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,6 +123,8 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
     g = list(group_cols)
     vc = long.where(F.col(value_col).isNotNull()).groupBy(*g, value_col) \
         .agg(F.count(F.lit(1)).alias("__c"))
+    # Read three times below (ranks, sizes, lookups): keep the counts once.
+    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
     vc = add_running(vc, value_col, {"__c": "__cum"}, group_cols=g)
     sizes = vc.groupBy(*g).agg(F.sum("__c").alias("__n"))
     targets = sizes.select(*g, "__n", F.explode(F.array(*[
@@ -274,7 +277,8 @@ def density_curves(long: DataFrame, bins: dict[str, int], points: int = 200) ->
 def box_stats(long: DataFrame) -> DataFrame:
     """Per (feature, class): rows, quartiles, whiskers within 1.5 IQR and the
     number of values outside them."""
-    vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    vals = long.where(F.col("value").isNotNull() & ~F.isnan("value")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     q = exact_quantiles(vals, ["feature", "class"], "value",
                         {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("__iqr", F.col("q3") - F.col("q1"))
