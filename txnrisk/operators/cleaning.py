@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.functions import ip_to_int, nan_to_null, parse_timestamp
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import PURCHASE_COLUMNS, distinct_rows
 from txnrisk.operators.encoding import category_table, fit_one_hot, fit_scaler
-from txnrisk.operators.imputation import fit_imputer
 from txnrisk.operators.profile import repeated_row_count
 from txnrisk.operators.sampling import sample_exact, skip_rows, stratified_folds, stratified_split
 from txnrisk.plans.inputs import engineered, raw
@@ -126,14 +125,6 @@ SELECT """ + ", ".join(
 FROM d, st"""
 
 
-def imputed_purchase_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase matrix built from engineered rows with gaps filled first."""
-    feats = engineered(spark, data_dir).select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "class")
-    filled = fit_imputer(feats, NUMERIC_FEATURES, CATEGORICAL_FEATURES).transform(feats)
-    matrix, _, encoder = purchase_model_matrix(filled)
-    return matrix, encoder
-
-
 def stratified_split_cards(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                            seed: int = 42) -> DataFrame:
     """Distinct card rows tagged train or test, exact test size per class."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import (cyclic_hour, day_name, day_of_week, hour_of_day,
-                               hours_between, nan_to_null, parse_timestamp)
+                               hours_between, parse_timestamp)
 from txnrisk.operators.cleaning import PURCHASE_COLUMNS, distinct_rows
 from txnrisk.operators.imputation import fit_imputer
 from txnrisk.operators.profile import missing_counts, repeated_row_count
