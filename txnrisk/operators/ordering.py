@@ -25,8 +25,8 @@ def _with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
         stats = df.groupBy(*group_cols).agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
         joined = df.join(stats, list(group_cols), "inner")
     else:
-        stats = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
-        joined = df.crossJoin(F.broadcast(stats))
+        row = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi)).first()
+        joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi])})
     width = (F.col(hi).cast("double") - F.col(lo).cast("double"))
     pos = (F.col(order_col).cast("double") - F.col(lo).cast("double")) / width * F.lit(float(n_buckets))
     bucket = F.when(width > 0, F.least(F.floor(pos), F.lit(n_buckets - 1))).otherwise(F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import (cyclic_hour, day_name, day_of_week, hour_of_day,
@@ -235,10 +235,13 @@ def flag_risky_countries(spark: SparkSession, data_dir: str, min_rows: int = 50,
     purchases, else the overall rate; risky at or above ``threshold``
     (default twice the overall rate)."""
     t = with_country(spark, data_dir)
-    overall = t.agg(F.avg(F.col("class").cast("double")).alias("overall_rate"))
     per = t.groupBy("country").agg(F.count(F.lit(1)).alias("transactions"),
+                                   F.sum(F.col("class").cast("double")).alias("__frauds"),
                                    F.avg(F.col("class").cast("double")).alias("fraud_rate"))
-    out = per.crossJoin(F.broadcast(overall))
+    # The overall rate from the (small) per-country table, as a window over it.
+    everything = Window.partitionBy()
+    out = per.withColumn("overall_rate", F.sum("__frauds").over(everything)
+                         / F.sum("transactions").over(everything))
     score = F.when(F.col("transactions") >= min_rows, F.col("fraud_rate")).otherwise(F.col("overall_rate"))
     limit = F.lit(threshold) if threshold is not None else 2 * F.col("overall_rate")
     return out.select("country", "transactions", "fraud_rate", "overall_rate",
