@@ -128,7 +128,7 @@ def built_intervals(ranges: DataFrame, rule: str) -> tuple[DataFrame, int, int,
     """The materialised interval table of ``rule`` for ``ranges`` with its
     count and span, built once per session and block table (keyed, like
     Spark's own cache, by the semantic plan of ``ranges``)."""
-    key = (id(ranges.sparkSession), rule, ranges.semanticHash())
+    key = (ranges.sparkSession.sparkContext.applicationId, rule, ranges.semanticHash())
     if key not in _BUILT:
         build = contain_intervals if rule == "contain" else asof_intervals
         intervals = materialize(build(ranges))
