@@ -2,7 +2,8 @@
 
 A window ordered over a whole table (or over a class or a model) puts every
 row of that table into one task.  These helpers instead cut the ordering key
-into at most ``n_buckets`` equal-width buckets per group, aggregate each
+into equal-width buckets per group (about one per 4,096 rows, at most
+``n_buckets``), aggregate each
 bucket (a table of at most groups x buckets rows), take the order-dependent
 step over that small table, and finish with a window inside each bucket.
 """
@@ -15,22 +16,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 65536
+#: Target rows per bucket when a group is cut into buckets.
+ROWS_PER_BUCKET = 4096
 
 
 def _with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
                  n_buckets: int, bucket_col: str) -> DataFrame:
-    """Attach an equal-width bucket of ``order_col`` within each group."""
-    lo, hi = f"__{bucket_col}_lo", f"__{bucket_col}_hi"
+    """Attach an equal-width bucket of ``order_col`` within each group.
+
+    A group gets about one bucket per ``ROWS_PER_BUCKET`` rows, at most
+    ``n_buckets``: small groups stay in one bucket, large ones are cut so
+    that no bucket window holds more than a bounded share of the group.
+    """
+    lo, hi, cnt = f"__{bucket_col}_lo", f"__{bucket_col}_hi", f"__{bucket_col}_n"
+    aggs = [F.min(order_col).alias(lo), F.max(order_col).alias(hi), F.count(F.lit(1)).alias(cnt)]
     if group_cols:
-        stats = df.groupBy(*group_cols).agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
+        stats = df.groupBy(*group_cols).agg(*aggs)
         joined = df.join(stats, list(group_cols), "inner")
     else:
-        row = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi)).first()
-        joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi])})
+        row = df.agg(*aggs).first()
+        joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi]), cnt: F.lit(row[cnt])})
+    buckets = F.least(F.greatest(F.ceil(F.col(cnt) / F.lit(ROWS_PER_BUCKET)), F.lit(1)),
+                      F.lit(n_buckets)).cast("double")
     width = (F.col(hi).cast("double") - F.col(lo).cast("double"))
-    pos = (F.col(order_col).cast("double") - F.col(lo).cast("double")) / width * F.lit(float(n_buckets))
-    bucket = F.when(width > 0, F.least(F.floor(pos), F.lit(n_buckets - 1))).otherwise(F.lit(0))
-    return joined.withColumn(bucket_col, bucket.cast("long")).drop(lo, hi)
+    pos = (F.col(order_col).cast("double") - F.col(lo).cast("double")) / width * buckets
+    bucket = F.when(width > 0, F.least(F.floor(pos), buckets - 1)).otherwise(F.lit(0))
+    return joined.withColumn(bucket_col, bucket.cast("long")).drop(lo, hi, cnt)
 
 
 def add_next_value(df: DataFrame, order_col: str, out_col: str,
