@@ -19,30 +19,37 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.shared import written
+
 #: Longest n-grams; words are padded with one sign at either end.
 LONGEST = 5
 #: The model learns from about this many documents of each language.
-TRAIN_ROWS = 5_000
+TRAIN_ROWS = 500
 #: Share of a language's words (or n-grams of one length) from which on an
 #: entry is kept: so no more than 1 / share of each language and length are.
-MIN_SHARE = 2e-5
-#: Scores of unseen words that a task remembers.
-REMEMBERED = 200_000
+MIN_SHARE = 5e-5
 UNKNOWN = "und"
+#: Unseen words whose n-grams a task remembers.
+REMEMBERED = 200_000
 
 
 @dataclass
 class Model:
-    """``table[entries[gram]]`` has the gram's log frequency in each language.
-
-    Whole words stand in ``entries`` as they are, n-grams with a leading tab.
-    """
+    """``table[entries[n][gram]]`` has an n-gram's log frequency in each
+    language; ``entries[0]`` are whole words."""
 
     languages: list[str]
-    entries: dict[str, int]
+    entries: list[dict[str, int]]
     table: np.ndarray
 
 
+def _ngrams(word: Column, n: int) -> Column:
+    """The word's n-grams, each after a tab."""
+    found = F.transform(F.sequence(F.lit(1), F.length(word) - (n - 1)), lambda i: F.concat(
+        F.lit("\t"), F.substring(word, i, F.lit(n))))
+    return F.when(F.length(word) >= n, found).otherwise(F.array().cast("array<string>"))
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAIN_ROWS,
           min_share: float = MIN_SHARE) -> Model:
     """Learn from the documents whose text and language are not null.
@@ -57,74 +64,63 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows:
     words = (taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     padded = F.concat(F.lit("_"), F.col("word"), F.lit("_"))
-    pieces = [F.transform(F.sequence(F.lit(1), F.length(padded) - (n - 1)), lambda i, n=n: F.concat(
-        F.lit("\t"), F.substring(padded, i, F.lit(n)))) for n in range(1, LONGEST + 1)]
-    pieces = [F.when(F.length(padded) >= n, p).otherwise(F.array().cast("array<string>"))
-              for n, p in enumerate(pieces, 1)]
+    pieces = [_ngrams(padded, n) for n in range(1, LONGEST + 1)]
     grams = words.select("lang", "n", F.explode(F.concat(F.array("word"), *pieces)).alias("gram"))
     size = F.when(F.col("gram").startswith("\t"), F.length("gram") - 1).otherwise(0)
-    counts = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("size", size)
+    counts = written(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("size", size), "gram-counts")
     totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
-    kept = (counts.join(totals, ["lang", "size"]).groupBy("gram", "size")
-            .agg(F.collect_list(F.struct("lang", "n")).alias("by"), F.max(F.col("n") / F.col("total")).alias("most"))
-            .where(F.col("most") >= min_share)).select("gram", "size", "by").collect()
-
-    total = {(r["lang"], r["size"]): r["total"] for r in totals.collect()}
-    languages = sorted({lang for lang, _ in total})
-    column = {lang: i for i, lang in enumerate(languages)}
-    table = np.zeros((len(kept), len(languages)))
-    for row, r in enumerate(kept):
-        for lang, n in r["by"]:
-            table[row, column[lang]] = n
+    kept = (counts.join(F.broadcast(totals), ["lang", "size"]).where(F.col("n") >= min_share * F.col("total"))
+            .toArrow().to_pandas().sort_values(["gram", "lang"]))
+
+    grams, rows = np.unique(kept["gram"], return_index=True)
+    languages, columns = np.unique(kept["lang"], return_inverse=True)
+    sizes = kept["size"].to_numpy()[rows]
+    table = np.zeros((len(grams), len(languages)))
+    table[np.searchsorted(grams, kept["gram"]), columns] = kept["n"]
+    total = kept.pivot_table("total", "size", "lang", "first", fill_value=0)
     # Half a count more for every entry, so none is impossible in a language.
-    sizes_of = np.array([r["size"] for r in kept], dtype=int)
-    for size in set(sizes_of):
-        of = np.array([total.get((lang, size), 0) for lang in languages], dtype=float)
-        entries = sizes_of == size
-        table[entries] = np.log((table[entries] + 0.5) / (of + 0.5 * entries.sum()))
-    return Model(languages, {r["gram"]: i for i, r in enumerate(kept)}, table)
-
-
-class Scorer:
-    """Applies a model to texts and remembers the scores of unseen words."""
-
-    WORDS = re.compile(r"[^\W\d_]+")
-
-    def __init__(self, model: Model) -> None:
-        self.model, self.known = model, len(model.table)
-        self.table = np.vstack([model.table, np.zeros((REMEMBERED, len(model.languages)))])
-        self.seen: dict[str, int] = {}
-
-    def back_off(self, word: str) -> np.ndarray:
-        word = f"_{word}_"
-        for n in range(min(LONGEST, len(word)), 0, -1):
-            found = [e for i in range(len(word) - n + 1)
-                     if (e := self.model.entries.get("\t" + word[i:i + n])) is not None]
-            if found:
-                return self.model.table[found].mean(axis=0)
-        return np.zeros(len(self.model.languages))
-
-    def row(self, word: str) -> int:
-        at = self.model.entries.get(word)
-        if at is None:
-            at = self.seen.get(word)
-        if at is None:
-            at = self.seen[word] = self.known + len(self.seen)
-            self.table[at] = self.back_off(word)
-        return at
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.model.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        words = Counter(self.WORDS.findall(text.lower()))
-        score, words = np.zeros(len(self.model.languages)), list(words.items())
-        for start in range(0, len(words), REMEMBERED // 2):
-            part = words[start:start + REMEMBERED // 2]
-            if len(self.seen) + len(part) > REMEMBERED:
-                self.seen.clear()
-            score += np.array([n for _, n in part]) @ self.table[[self.row(w) for w, _ in part]]
-        best = int(score.argmax())
-        return self.model.languages[best], float(1 / np.exp(score - score[best]).sum())
+    for size in np.unique(sizes):
+        entries = sizes == size
+        table[entries] = np.log((table[entries] + 0.5) / (total.loc[size].to_numpy() + 0.5 * entries.sum()))
+    entries: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    for row, (gram, size) in enumerate(zip(grams, sizes)):
+        entries[size][gram.removeprefix("\t")] = row
+    return Model(languages.tolist(), entries, table)
+
+
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def back_off(model: Model, word: str, seen: dict[str, list[int]]) -> list[int]:
+    """Rows of the word's longest known n-grams; ``seen`` remembers them."""
+    found = seen.get(word)
+    if found is None:
+        found, padded = [], f"_{word}_"
+        for size in range(min(LONGEST, len(padded)), 0, -1):
+            grams = model.entries[size]
+            if found := [grams[g] for i in range(len(padded) - size + 1) if (g := padded[i:i + size]) in grams]:
+                break
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+        seen[word] = found
+    return found
+
+
+def predict(model: Model, text: str | None, seen: dict[str, list[int]]) -> tuple[str, float]:
+    """The language of ``text`` and its probability against the others."""
+    if not text or not model.languages or not any(map(str.isalpha, text)):
+        return UNKNOWN, 0.0
+    known, rows, weights = model.entries[0], [], []
+    for word, n in Counter(_WORDS.findall(text.lower())).items():
+        if word in known:
+            rows.append(known[word])
+            weights.append(n)
+        elif found := back_off(model, word, seen):
+            rows += found
+            weights += [n / len(found)] * len(found)
+    score = np.array(weights) @ model.table[rows] if rows else np.zeros(len(model.languages))
+    best = int(score.argmax())
+    return model.languages[best], float(1 / np.exp(score - score[best]).sum())
 
 
 def predict_language(model: Model, text: Column) -> Column:
@@ -134,12 +130,12 @@ def predict_language(model: Model, text: Column) -> Column:
     to 1.  Text that is null or has no letter is ``und`` with a score of 0.
     """
     @F.pandas_udf("lang string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(model)
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen: dict[str, list[int]] = {}
         for batch in texts:
-            yield pd.DataFrame([scorer.predict(t) for t in batch], columns=["lang", "score"])
+            yield pd.DataFrame([predict(model, t, seen) for t in batch], columns=["lang", "score"])
 
-    return predict(text)
+    return run(text)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
