@@ -28,10 +28,10 @@ def _document(id_col: str, text_col: str):
 def line_windows(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
     """Every window of the documents: where it starts and ends, its fingerprint
     with the line it was taken from, and a hash of all of its lines."""
-    lines = docs.select(
-        F.col(id_col).alias("id"), _document(id_col, text_col).alias("document"),
-        # Equal rows must not mix their lines; this only has to tell them apart.
-        F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
+    # Equal rows must not mix their lines; the row's number only tells them apart.
+    rows = docs.select(F.col(id_col).alias("id"), _document(id_col, text_col).alias("document"),
+                       F.monotonically_increasing_id().alias("row"), F.split(text_col, "\n").alias("lines"))
+    lines = rows.select("id", "document", "row", F.posexplode("lines").alias("line", "text"))
     lines = lines.select("id", "document", "row", "line", F.xxhash64(F.trim("text")).alias("hash"),
                          F.regexp_count("text", F.lit(WORD)).alias("words")).where("words > 0")
     so_far = Window.partitionBy("row").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
