@@ -12,6 +12,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shared import written
+from txnrisk.llm.shared import broadcast_up_to, written
 
 #: Longest n-grams; words are padded with one sign at either end.
 LONGEST = 5
@@ -29,8 +30,8 @@ TRAIN_ROWS = 500
 #: entry is kept: so no more than 1 / share of each language and length are.
 MIN_SHARE = 5e-5
 UNKNOWN = "und"
-#: Unseen words whose n-grams a task remembers.
-REMEMBERED = 200_000
+#: Scores of unseen words that a task remembers, over all languages.
+REMEMBERED = 1_000_000
 
 
 @dataclass
@@ -59,7 +60,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows:
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     sizes = labelled.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count(F.lit(1))).alias("share"))
-    taken = labelled.join(sizes, "lang").where(
+    taken = labelled.join(broadcast_up_to(sizes, 10_000), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     words = (taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
@@ -91,36 +92,54 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows:
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
-def back_off(model: Model, word: str, seen: dict[str, list[int]]) -> list[int]:
-    """Rows of the word's longest known n-grams; ``seen`` remembers them."""
-    found = seen.get(word)
-    if found is None:
-        found, padded = [], f"_{word}_"
-        for size in range(min(LONGEST, len(padded)), 0, -1):
-            grams = model.entries[size]
-            if found := [grams[g] for i in range(len(padded) - size + 1) if (g := padded[i:i + size]) in grams]:
-                break
-        if len(seen) >= REMEMBERED:
-            seen.clear()
-        seen[word] = found
-    return found
+class Scores(dict):
+    """Each word's row in ``table``, which holds its score in each language.
 
+    Unseen words get a row when they are first met, until the table is full;
+    then all of them are forgotten and it starts again.
+    """
 
-def predict(model: Model, text: str | None, seen: dict[str, list[int]]) -> tuple[str, float]:
+    def __init__(self, model: Model) -> None:
+        super().__init__(model.entries[0])
+        self.model, self.used = model, len(model.table)
+        spare = max(1_000, REMEMBERED // max(1, len(model.languages)))
+        self.table = np.vstack([model.table, np.zeros((spare, len(model.languages)))])
+
+    def __missing__(self, word: str) -> int:
+        self[word] = row = self.used
+        self.table[row] = self.back_off(f"_{word}_")
+        self.used += 1
+        return row
+
+    def back_off(self, word: str) -> np.ndarray:
+        """Mean score of the word's longest known n-grams."""
+        for size in range(min(LONGEST, len(word)), 0, -1):
+            grams = self.model.entries[size]
+            if found := [grams[g] for i in range(len(word) - size + 1) if (g := word[i:i + size]) in grams]:
+                return self.model.table[found].sum(axis=0) / len(found)
+        return np.zeros(len(self.model.languages))
+
+    def of(self, words: dict[str, int]) -> np.ndarray:
+        """The sum over ``words`` with their counts."""
+        total, items = np.zeros(len(self.model.languages)), iter(words.items())
+        room = len(self.table) - len(self.model.table)
+        while part := list(islice(items, room)):
+            if self.used + len(part) > len(self.table):
+                self.clear()
+                self.update(self.model.entries[0])
+                self.used = len(self.model.table)
+            total += np.array([n for _, n in part], float) @ self.table[[self[w] for w, _ in part]]
+        return total
+
+
+def predict(scores: Scores, text: str | None) -> tuple[str, float]:
     """The language of ``text`` and its probability against the others."""
-    if not text or not model.languages or not any(map(str.isalpha, text)):
+    languages = scores.model.languages
+    if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
-    known, rows, weights = model.entries[0], [], []
-    for word, n in Counter(_WORDS.findall(text.lower())).items():
-        if word in known:
-            rows.append(known[word])
-            weights.append(n)
-        elif found := back_off(model, word, seen):
-            rows += found
-            weights += [n / len(found)] * len(found)
-    score = np.array(weights) @ model.table[rows] if rows else np.zeros(len(model.languages))
+    score = scores.of(Counter(_WORDS.findall(text.lower())))
     best = int(score.argmax())
-    return model.languages[best], float(1 / np.exp(score - score[best]).sum())
+    return languages[best], float(1 / np.exp(score - score[best]).sum())
 
 
 def predict_language(model: Model, text: Column) -> Column:
@@ -131,9 +150,9 @@ def predict_language(model: Model, text: Column) -> Column:
     """
     @F.pandas_udf("lang string, score double")
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, list[int]] = {}
+        scores = Scores(model)
         for batch in texts:
-            yield pd.DataFrame([predict(model, t, seen) for t in batch], columns=["lang", "score"])
+            yield pd.DataFrame([predict(scores, t) for t in batch], columns=["lang", "score"])
 
     return run(text)
 
