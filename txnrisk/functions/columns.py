@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _IP_PATTERN = r"^\s*([0-9]+)\s*\.\s*([0-9]+)\s*\.\s*([0-9]+)\s*\.\s*([0-9]+)\s*$"
 
 # Zone-less timestamp text 'YYYY-MM-DD HH:MM:SS'.
-_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 _DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 

@@ -28,9 +28,12 @@ def add_time_features(df: DataFrame) -> DataFrame:
     })
 
 
-def engineer_purchases(clean: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Country by containing block, time features and purchase frequencies."""
-    enriched = lookup_contain(clean, "ip_address_int", ranges, "country")
+def engineer_purchases(clean: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """Country by containing block, time features and purchase frequencies.
+
+    Without ``ranges`` there is no country column.
+    """
+    enriched = clean if ranges is None else lookup_contain(clean, "ip_address_int", ranges, "country")
     enriched = add_time_features(enriched)
     enriched = attach_group_count(enriched, "user_id", "user_transaction_count")
     return attach_group_count(enriched, "device_id", "device_transaction_count")

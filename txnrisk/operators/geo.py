@@ -121,20 +121,12 @@ def _shift_for(span: int, n: int) -> int:
     return shift
 
 
-_BUILT: dict[tuple, tuple[DataFrame, int, int, int]] = {}
-
-
 def built_intervals(ranges: DataFrame, rule: str) -> tuple[DataFrame, int, int, int]:
-    """The materialised interval table of ``rule`` for ``ranges`` with its
-    count and span, built once per session and block table (keyed, like
-    Spark's own cache, by the semantic plan of ``ranges``)."""
-    key = (ranges.sparkSession.sparkContext.applicationId, rule, ranges.semanticHash())
-    if key not in _BUILT:
-        build = contain_intervals if rule == "contain" else asof_intervals
-        intervals = materialize(build(ranges))
-        n, lo, hi = _span(intervals, "start", "end")
-        _BUILT[key] = (intervals, n, lo, hi)
-    return _BUILT[key]
+    """The written interval table of ``rule`` for what ``ranges`` holds now,
+    with its count and span."""
+    build = contain_intervals if rule == "contain" else asof_intervals
+    intervals = materialize(build(ranges))
+    return intervals, *_span(intervals, "start", "end")
 
 
 def lookup_intervals(df: DataFrame, key: str, intervals: DataFrame, out_col: str,

@@ -17,19 +17,41 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 65536
 
 
+#: Statistics of at most this many groups are sent to every task.
+BROADCAST_GROUPS = 10_000
+
+
+def _sent_if_small(stats: DataFrame) -> DataFrame:
+    """Group statistics as a broadcast table when there are few groups."""
+    rows = stats.limit(BROADCAST_GROUPS + 1).collect()
+    if len(rows) > BROADCAST_GROUPS:
+        return stats
+    return F.broadcast(stats.sparkSession.createDataFrame(rows, stats.schema))
+
+
+def _join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on group keys, where NULL is a group like any other."""
+    names = {k: f"__key_{i}" for i, k in enumerate(keys)}
+    condition = F.lit(True)
+    for key, name in names.items():
+        condition = condition & F.col(key).eqNullSafe(F.col(name))
+    return df.join(other.withColumnsRenamed(names), condition, how).drop(*names.values())
+
+
 def _with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
                  n_buckets: int, bucket_col: str) -> DataFrame:
     """Attach an equal-width bucket of ``order_col`` within each group."""
     lo, hi = f"__{bucket_col}_lo", f"__{bucket_col}_hi"
     if group_cols:
         stats = df.groupBy(*group_cols).agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
-        joined = df.join(stats, list(group_cols), "inner")
+        joined = _join_groups(df, _sent_if_small(stats), group_cols, "inner")
     else:
         row = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi)).first()
         joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi])})
     width = (F.col(hi).cast("double") - F.col(lo).cast("double"))
     pos = (F.col(order_col).cast("double") - F.col(lo).cast("double")) / width * F.lit(float(n_buckets))
-    bucket = F.when(width > 0, F.least(F.floor(pos), F.lit(n_buckets - 1))).otherwise(F.lit(0))
+    # Rows without an order value come first, in a bucket of their own.
+    bucket = F.when(F.col(order_col).isNull(), F.lit(-1)).when(width > 0, F.least(F.floor(pos), F.lit(n_buckets - 1))).otherwise(F.lit(0))
     return joined.withColumn(bucket_col, bucket.cast("long")).drop(lo, hi)
 
 
@@ -48,7 +70,7 @@ def add_next_value(df: DataFrame, order_col: str, out_col: str,
              .withColumn("__next_bucket_min",
                          F.lead("__bucket_min").over(Window.partitionBy(*g).orderBy(b)))
              .drop("__bucket_min"))
-    df = df.join(first, g + [b], "left")
+    df = _join_groups(df, first, g + [b], "left")
     return df.withColumn(out_col, F.coalesce(F.col(out_col), F.col("__next_bucket_min"))) \
              .drop("__next_bucket_min", b)
 
@@ -75,7 +97,7 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
     before = Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, b, *[fn(f"__tot_{src}").over(before).alias(f"__off_{src}")
                                      for src in cols])
-    df = df.join(offsets, g + [b], "inner")
+    df = _join_groups(df, offsets, g + [b], "inner")
     end = 0 if inclusive else -1
     upto = Window.partitionBy(*g, b).orderBy(key, *tie_cols).rowsBetween(Window.unboundedPreceding, end)
     for src, out in cols.items():

@@ -16,7 +16,7 @@ from txnrisk.operators.sampling import sample_exact, skip_rows, stratified_folds
 from txnrisk.plans.inputs import engineered, raw
 from txnrisk.plans.purchases import CATEGORICAL_FEATURES, ENGINEERED_SQL_CTE, NUMERIC_FEATURES
 from txnrisk.session import work_path
-from txnrisk.sources.sinks import write_table
+from txnrisk.sources.sinks import finish_run, new_run, write_table
 from txnrisk.sources.tables import CARD_FEATURES
 
 log = logging.getLogger(__name__)
@@ -68,11 +68,13 @@ def build_purchase_model_matrix(spark: SparkSession, data_dir: str,
     """
     feats = engineered(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     matrix, scaler, encoder = purchase_model_matrix(feats)
-    out = output_path or work_path(spark, "purchase_model_matrix")
+    home = output_path or work_path(spark, "purchase_model_matrix")
+    out = new_run(home)
     scaler.save(spark, f"{out}/scaler")
     category_table(feats, CATEGORICAL_FEATURES).drop("__col_order") \
         .coalesce(1).write.parquet(f"{out}/categories")
     result = write_table(matrix, f"{out}/table")
+    finish_run(spark, home, out)
     feats.unpersist()
     return result
 
@@ -111,9 +113,12 @@ def build_card_model_matrix(spark: SparkSession, data_dir: str, output_path: str
     if report:
         log.info("repeated card rows before removal: %d", repeated_row_count(cards))
     matrix, scaler = card_model_matrix(cards)
-    out = output_path or work_path(spark, "card_model_matrix")
+    home = output_path or work_path(spark, "card_model_matrix")
+    out = new_run(home)
     scaler.save(spark, f"{out}/scaler")
-    return write_table(matrix, f"{out}/table")
+    result = write_table(matrix, f"{out}/table")
+    finish_run(spark, home, out)
+    return result
 
 
 BUILD_CARD_MODEL_MATRIX_SQL = """

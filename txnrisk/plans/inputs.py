@@ -30,6 +30,11 @@ def with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_time_features(with_country(spark, data_dir))
 
 
+def engineered_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned purchases with every engineered feature but the country."""
+    return engineer_purchases(cleaned(spark, data_dir), None)
+
+
 def engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned purchases with every engineered feature."""
     return engineer_purchases(cleaned(spark, data_dir), raw(spark, data_dir, "ip_ranges"))

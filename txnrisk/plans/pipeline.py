@@ -18,7 +18,7 @@ from txnrisk.plans.features import card_model_matrix, purchase_model_matrix
 from txnrisk.plans.inputs import engineered, raw
 from txnrisk.plans.purchases import CATEGORICAL_FEATURES, device_velocity
 from txnrisk.session import work_path
-from txnrisk.sources.sinks import write_table
+from txnrisk.sources.sinks import finish_run, new_run, write_table
 from txnrisk.sources.tables import RAW_TABLES, SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,8 @@ def preprocess_all_datasets(spark: SparkSession, data_dir: str, output_path: str
     statistics and category lists below ``output_path``.  Returns the
     riskiest countries.
     """
-    out = output_path or work_path(spark, "prepared")
+    home = output_path or work_path(spark, "prepared")
+    out = new_run(home)
     shapes = {r["table_name"]: (r["row_count"], r["column_count"])
               for r in load_raw_tables(spark, data_dir).collect()}
     log.info("raw table shapes: %s", shapes)
@@ -77,6 +78,7 @@ def preprocess_all_datasets(spark: SparkSession, data_dir: str, output_path: str
     card_matrix, card_scaler = card_model_matrix(cards)
     write_table(card_matrix, f"{out}/card_features")
     card_scaler.save(spark, f"{out}/card_scaler")
+    finish_run(spark, home, out)
     return risky
 
 
@@ -99,4 +101,8 @@ def score_and_flag_purchases(spark: SparkSession, data_dir: str, output_path: st
         *PURCHASE_COLUMNS, "country", "probability", "prediction",
         ((h >= 0) & (h <= F.lit(window_hours))).alias("quick_purchase"),
         F.coalesce(F.col("__flagged"), F.lit(False)).alias("device_flagged"))
-    return write_table(out, output_path or work_path(spark, "scored_purchases"))
+    home = output_path or work_path(spark, "scored_purchases")
+    run = new_run(home)
+    result = write_table(out, f"{run}/table")
+    finish_run(spark, home, run)
+    return result

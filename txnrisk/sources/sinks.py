@@ -3,12 +3,18 @@
 A table is written as Parquet.  Re-running a job within the same process
 replaces the table it wrote before; a path that already existed when the
 process started is never removed (``TableExists`` is raised instead), so a
-caller decides what happens to older output.
+caller decides what happens to older output.  Jobs that write several tables
+into a folder they are given make a new run in it each time; ``current_run``
+finds the last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _written: set[str] = set()
 
@@ -35,3 +41,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         raise
     _written.add(path)
     return df.sparkSession.read.parquet(path)
+
+
+def new_run(output_path: str) -> str:
+    """A fresh folder below ``output_path`` for all tables of one run.
+
+    Runs never touch each other's files, so readers of the last one aren't
+    disturbed; :func:`finish_run` then makes the new one current.
+    """
+    return f"{output_path.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def finish_run(spark: SparkSession, output_path: str, run: str) -> None:
+    """Make ``run`` the current one of ``output_path``."""
+    name = run.rpartition("/")[2]
+    spark.createDataFrame([(name, time.time_ns())], "run string, finished long").coalesce(1) \
+        .write.mode("append").parquet(f"{output_path.rstrip('/')}/runs")
+
+
+def current_run(spark: SparkSession, output_path: str) -> str:
+    """The folder of the run that finished last."""
+    runs = spark.read.parquet(f"{output_path.rstrip('/')}/runs")
+    return f"{output_path.rstrip('/')}/{runs.agg(F.max_by('run', 'finished')).first()[0]}"
