@@ -55,7 +55,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col("same_start"), F.sha2(ascii_lower(F.col("_text")), 256)).otherwise(alone).alias("_name")), "exact-names")
     groups = (named.where(~F.col("_name").startswith("-")).groupBy("_name")
               .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
-    found = named.join(groups, "_name", "left")
+    # Written groups let Spark split the join where one text has very many copies.
+    found = named.join(written(groups, "exact-groups"), "_name", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))
     return found.select(id_col, keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                         F.col(id_col).eqNullSafe(keep_id).alias("kept"), *keep)

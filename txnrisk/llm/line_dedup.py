@@ -55,6 +55,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     first = (candidates.groupBy("body").agg(
         F.min(F.struct("id", "document", "line", "last")).alias("first"), F.max(place).alias("latest"))
         .where("struct(first.id, first.document, first.line) < latest"))
+    # A written table lets Spark split the join where one run has very many repeats.
+    first = written(first, "first-runs")
     # A text that repeats itself line by line keeps the first occurrence whole.
     start = F.when(F.col("document") == F.col("first.document"), F.greatest("line", F.col("first.last") + 1)) \
              .otherwise(F.col("line"))

@@ -259,6 +259,8 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = written(_runs_of(docs, window), "anchored-runs")
     shared = (runs.groupBy(F.col("anchor").alias("of"))
               .agg(F.count(F.lit(1)).alias("n"), (F.min("body") == F.max("body")).alias("alike")).where("n > 1"))
+    # A written table lets Spark split the join where one anchor has very many runs.
+    shared = written(shared, "shared-anchors")
     found = written(runs.join(shared, F.col("anchor") == F.col("of")).drop("of", "n"), "shared-runs")
     whole = found.where("alike").select("key", "start", "windows")
 
