@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import decontamination, language, line_dedup, mixing, simhash
 from txnrisk.llm.queries import weigh_sources
-from txnrisk.llm.shared import written
+from txnrisk.llm.shared import free_name, written
 
 #: Probability from which on a document's language counts as known.
 LEAST_SCORE = 0.5
@@ -20,15 +20,17 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones have; fills in missing labels."""
-    found = language.predict_language(language.train(docs), F.col("text"))
-    known = docs.withColumn("found", found).where(
-        (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    found = free_name(docs, "found")
+    known = docs.withColumn(found, language.predict_language(language.train(docs), F.col("text"))).where(
+        (F.col(found)["lang"] != language.UNKNOWN) & (F.col(found)["score"] >= LEAST_SCORE))
+    return known.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has, if anything is left of them."""
-    left = line_dedup.drop_repeated_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    removed = free_name(docs, "removed")
+    left = line_dedup.drop_repeated_lines(docs, count_col=removed).where(
+        (F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from txnrisk.llm import chat, exact_dedup, line_dedup, mixing, url_filter
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -151,3 +152,16 @@ def test_layouts_become_the_same_turns(spark):
     turns = spark.createDataFrame([(r,) for r in records], "r string").select(
         chat.to_turns(F.try_parse_json("r")).alias("t")).collect()
     assert [t["t"] and [tuple(x) for x in t["t"]] for t in turns] == [[("user", "q"), ("assistant", "a")]] * 6 + [None] * 2
+
+
+def test_columns_that_clash_survive_the_pipeline_stages(spark):
+    line = "these eight words stand in both of them"
+    rows = [(1, f"{line}\nfirst", "en", 7, 8, 9), (2, f"{line}\nsecond", None, 7, 8, 9), (3, None, "en", 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found int, removed int, key int")
+    docs = docs.withColumn("n_chars", F.length("text"))
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert [tuple(r)[1:] for r in left.orderBy("doc_id").collect()] == [
+        (f"{line}\nfirst", "en", 7, 8, 9, len(line) + 6), ("second", None, 7, 8, 9, 6), (None, "en", 7, 8, 9, None)]
+    known = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"], r["found"]) for r in known] == [(1, "en", 7), (2, "en", 7)]

@@ -50,3 +50,20 @@ def test_removed_bytes_match_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_bytes(docs).collect() == []
+
+
+def test_many_texts_around_one_passage(spark):
+    """Runs that are too many for one suffix array give the same answer."""
+    rng = random.Random(7)
+
+    def noise(n):
+        return "".join(rng.choice("abcdef é") for _ in range(n))
+
+    passages = [noise(n) for n in (199, 200, 201, 260, 700)]
+    texts = [noise(rng.randint(0, 150)) + p + noise(rng.randint(0, 150)) for p in passages for _ in range(12)]
+    texts += [noise(20) + passages[4][k:k + 230] for k in range(0, 400, 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [(i, *found) for i, found in enumerate(brute_force(texts, 200))]
+    for crowded in (1, 5, 10_000):
+        got = drop_repeated_bytes(docs, crowded=crowded).orderBy("id").collect()
+        assert [(r["id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got] == want

@@ -11,10 +11,10 @@ Overlapping windows make up longer runs, so nothing is compared pair by pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shared import WORD, written
+from txnrisk.llm.shared import WORD, free_name, written
 
 #: Words that a run of lines must hold to count as a repeat: shorter lines,
 #: such as headings or answers, recur by chance.
@@ -66,24 +66,31 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
         F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "last")))).alias("lines"))
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the places ``gone``, which are in order: what
+    stands between each of them and the next."""
+    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines))),
+                                lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", count_col: str = "lines_removed") -> DataFrame:
     """``docs`` without the lines that repeat an earlier run of lines.
 
     Lines are what ``\\n`` separates, compared without spaces at their ends.
     A run counts from ``min_words`` words on; blank lines in it are skipped.
     Of equal runs the one in the document with the smallest id stays, and in a
     document the first.  Rows equal in id and text are one document, so none of
-    them loses lines to another.  All columns stay; ``lines_removed`` is added
+    them loses lines to another.  All columns stay; ``count_col`` is added
     (and replaces a column of that name).  A text of which nothing is left is
     empty, a null text stays null.
     """
-    gone = repeated_lines(docs, min_words, id_col, text_col).select(
-        F.col("document").alias("_document"), F.col("lines").alias("_lines"))
-    joined = (docs.withColumn("_key", _document(id_col, text_col))
-              .join(gone, F.col("_key") == F.col("_document"), "left"))
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    return joined.select(
-        *[F.when(F.col("_lines").isNull(), F.col(c)).otherwise(left).alias(c) if c == text_col else joined[c]
-          for c in docs.columns if c != "lines_removed"],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("lines_removed"))
+    key, gone = free_name(docs, "key"), free_name(docs, "gone")
+    repeats = repeated_lines(docs, min_words, id_col, text_col).select(
+        F.col("document").alias(key), F.array_sort("lines").alias(gone))
+    joined = docs.withColumn(key, _document(id_col, text_col)).join(repeats, key, "left")
+    # As the variable of a lambda, the text is split once and not for each cut.
+    left = F.transform(F.array(F.split(text_col, "\n")), lambda lines: F.array_join(_without(lines, F.col(gone)), "\n"))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(left[0]).alias(text_col)
+    return joined.select(*[text if c == text_col else c for c in docs.columns if c != count_col],
+                         F.coalesce(F.size(gone), F.lit(0)).alias(count_col))

@@ -34,3 +34,11 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``rows`` rows; otherwise
     Spark joins it by a shuffle."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

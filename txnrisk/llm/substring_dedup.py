@@ -13,6 +13,11 @@ but no task can hold the suffixes of a whole corpus, so they are dealt out:
 3. The bytes of those runs are dealt out by anchor, and each shard gets a
    suffix array.  It is built by induced sorting; the prefix that each suffix
    has in common with the one before it shows which windows are repeated.
+
+Very many different texts can stand around one passage.  Where an anchor has
+more runs than a suffix array should hold, they are cut into narrower runs and
+named by the longer string that all windows of such a run share.  Those go
+through step 2 again, which leaves only the few at the passage's very edge.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ ANCHOR = 32
 PIECE = 1 << 18
 #: Bytes of a suffix array, more only where one anchor has more.
 SHARD = 1 << 19
+#: Different runs of one anchor that a suffix array holds at most.
+CROWDED = 4096
+#: Windows of the narrower runs that crowded ones are cut into, step by step.
+#: Runs of one window are named by all of it, so none of them is left over.
+NARROWER = (13, 1)
 
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 _PLACE = np.uint64((1 << 20) - 1)
@@ -50,26 +60,52 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
+def _string_hashes(part: bytes) -> np.ndarray:
+    """Hashes of the strings of ``ANCHOR`` bytes, without the bits for a place."""
+    hashes, size = _BYTES[np.frombuffer(part, np.uint8)], 1
+    while size < ANCHOR:
+        hashes, size = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:], size * 2
+        hashes = hashes ^ (hashes >> np.uint64(31))
+    return hashes * np.uint64(0xD6E8FEB86659FD93) & ~_PLACE
+
+
+def _name(part: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(part) >> 1
+
+
 def anchored_runs(text: bytes, window: int = WINDOW) -> list[tuple[int, int, int, int]]:
     """Runs of windows with one anchor: (start, windows, anchor, hash of the bytes)."""
     runs = []
     for begin in range(0, len(text) - window + 1, PIECE):
         part = text[begin:begin + PIECE + window - 1]
-        hashes, size = _BYTES[np.frombuffer(part, np.uint8)], 1
-        while size < ANCHOR:
-            hashes, size = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:], size * 2
-            hashes = hashes ^ (hashes >> np.uint64(31))
-        hashes = hashes * np.uint64(0xD6E8FEB86659FD93)
+        hashes = _string_hashes(part)
         # Equal hashes are told apart by place, so the first one is the anchor.
-        least = _smallest((hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), window - ANCHOR + 1)
+        least = _smallest(hashes | np.arange(len(hashes), dtype=np.uint64), window - ANCHOR + 1)
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         counts = np.diff(starts, append=len(least))
         anchors = (least[starts] >> np.uint64(20)).tolist()
-        runs += [(begin + s, n, a, xxhash.xxh3_64_intdigest(part[s:s + n + window - 1]) >> 1)
+        runs += [(begin + s, n, a, _name(part[s:s + n + window - 1]))
                  for s, n, a in zip(starts.tolist(), counts.tolist(), anchors)]
     return runs
 
 
+def narrower_runs(run: bytes, width: int, window: int = WINDOW) -> list[tuple[int, int, int, int]]:
+    """The run cut into runs of up to ``width`` windows, given in the same way.
+
+    Cuts depend on how far into a window the anchor stands, so equal windows
+    fall into runs of the same name: the hash of what all windows between two
+    cuts have in common.
+    """
+    anchor, last = int(_string_hashes(run).argmin()), len(run) - window
+    runs = []
+    for band in range(max(0, anchor - last) // width, anchor // width + 1):
+        least, most = band * width, (band + 1) * width - 1
+        start, end = max(0, anchor - most), min(last, anchor - least)
+        runs.append((start, end - start + 1, _name(run[anchor - least:anchor - most + window]),
+                     _name(run[start:end + window])))
+    return runs
+
+
 def _induce(s: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Order all suffixes of ``s`` from ``seeds``, its leftmost-smaller
     suffixes in order.
@@ -253,10 +289,33 @@ def _shards(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield part
 
 
-def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``key``, ``start`` and ``windows`` of all windows that stand in another
-    place too, for documents with ``key`` and ``bytes``."""
-    runs = written(_runs_of(docs, window), "anchored-runs")
+def _narrowed(parts: DataFrame, width: int, window: int) -> DataFrame:
+    """The runs in ``parts`` cut into narrower ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, start.as_py() + at, *rest)
+                     for row, (start, part) in enumerate(zip(batch["start"], batch["bytes"]))
+                     for at, *rest in narrower_runs(part.as_py(), width, window)]
+            rows, *rest = np.array(found, np.int64).reshape(-1, 5).T
+            key, copies = (batch[c].take(pa.array(rows)) for c in ("key", "copies"))
+            yield pa.RecordBatch.from_arrays([key, *map(pa.array, rest), copies],
+                                             ["key", "start", "windows", "anchor", "body", "copies"])
+
+    return parts.select("key", "start", "copies", "bytes").mapInArrow(
+        run, "key long, start long, windows long, anchor long, body long, copies long")
+
+
+def _bytes_of(bodies: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """``bodies`` with the bytes that each run covers."""
+    wanted = bodies.groupBy(F.col("place.key").alias("of")).agg(
+        F.collect_list(F.struct("anchor", "copies", "place.start", "windows")).alias("runs"))
+    texts = docs.join(wanted, F.col("key") == F.col("of")).select("key", "bytes", F.explode("runs").alias("run"))
+    return texts.select("key", "run.start", "run.anchor", "run.copies", F.substring(
+        "bytes", F.col("run.start").cast("int") + 1, F.col("run.windows").cast("int") + window - 1).alias("bytes"))
+
+
+def _repeated(runs: DataFrame, docs: DataFrame, window: int, crowded: int, narrower: tuple[int, ...]) -> DataFrame:
+    """``key``, ``start`` and ``windows`` of what is repeated among ``runs``."""
     shared = (runs.groupBy(F.col("anchor").alias("of"))
               .agg(F.count(F.lit(1)).alias("n"), (F.min("body") == F.max("body")).alias("alike")).where("n > 1"))
     # A written table lets Spark split the join where one anchor has very many runs.
@@ -265,23 +324,33 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     whole = found.where("alike").select("key", "start", "windows")
 
     bodies = (found.where("NOT alike").groupBy("anchor", "body", "windows")
-              .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start")).alias("place")))
+              .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")))
     bodies = written(bodies, "run-bodies")
     copied = bodies.where("copies > 1").select("anchor", "body", "windows")
     whole = whole.unionByName(found.join(copied, ["anchor", "body", "windows"]).select("key", "start", "windows"))
 
     # Only anchors with a run that has no copy are left to look at.
-    single = bodies.where("copies = 1").select("anchor").distinct()
-    wanted = (bodies.join(single, "anchor").groupBy(F.col("place.key").alias("of"))
-              .agg(F.collect_list(F.struct("anchor", "copies", "place.start", "windows")).alias("runs")))
-    texts = docs.join(wanted, F.col("key") == F.col("of")).select("key", "bytes", F.explode("runs").alias("run"))
-    parts = texts.select("key", "run.start", "run.anchor", "run.copies", F.substring(
-        "bytes", F.col("run.start").cast("int") + 1, F.col("run.windows").cast("int") + window - 1).alias("bytes"))
-    return whole.unionByName(_compare_parts(parts, window))
+    left = written(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least"))
+                   .where("least = 1").select("anchor", "n"), "anchors-left")
+    few, many = left.where(F.col("n") <= crowded), left.where(F.col("n") > crowded)
+    parts = _bytes_of(bodies.join(few.select("anchor"), "anchor"), docs, window)
+    whole = whole.unionByName(_compare_parts(parts, window))
+    if many.isEmpty():
+        return whole
+    parts = _bytes_of(bodies.join(many.select("anchor"), "anchor"), docs, window)
+    runs = written(_narrowed(parts, narrower[0], window), "narrower-runs")
+    return whole.unionByName(_repeated(runs, docs, window, crowded, narrower[1:]))
+
+
+def repeated_runs(docs: DataFrame, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
+    """``key``, ``start`` and ``windows`` of all windows that stand in another
+    place too, for documents with ``key`` and ``bytes``."""
+    runs = written(_runs_of(docs, window), "anchored-runs")
+    return _repeated(runs.withColumn("copies", F.lit(1).cast("long")), docs, window, crowded, NARROWER)
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` of each document.
 
     ``kept`` are the bytes that are left of the text in UTF-8, joined; cuts can
@@ -291,7 +360,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "do
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), text.alias("bytes"))
-    gone = (repeated_runs(rows, window).groupBy(F.col("key").alias("of"))
+    gone = (repeated_runs(rows, window, crowded).groupBy(F.col("key").alias("of"))
             .agg(F.collect_set(F.struct("start", "windows")).alias("gone")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
