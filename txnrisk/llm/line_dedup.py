@@ -51,11 +51,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     found = F.struct("id", "document", "print.line")
     shared = (windows.groupBy("print.hash").agg(F.min(found).alias("first"), F.max(found).alias("last"))
               .where("first < last").select("hash"))
+    # A written table lets Spark split the join where one line is very common.
+    shared = written(shared, "shared-prints")
     candidates = windows.join(shared, F.col("print.hash") == F.col("hash"), "left_semi")
     first = (candidates.groupBy("body").agg(
         F.min(F.struct("id", "document", "line", "last")).alias("first"), F.max(place).alias("latest"))
         .where("struct(first.id, first.document, first.line) < latest"))
-    # A written table lets Spark split the join where one run has very many repeats.
+    # The same goes for a run with very many repeats.
     first = written(first, "first-runs")
     # A text that repeats itself line by line keeps the first occurrence whole.
     start = F.when(F.col("document") == F.col("first.document"), F.greatest("line", F.col("first.last") + 1)) \
