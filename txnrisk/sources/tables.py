@@ -76,6 +76,14 @@ MODEL_REGISTRY = T.StructType([
     T.StructField("trained_at", T.TimestampNTZType()),
 ])
 
+LOGISTIC_TERMS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("deviation", T.DoubleType()),
+    T.StructField("coefficient", T.DoubleType()),
+])
+
 SCHEMAS = {
     "purchases": PURCHASES,
     "ip_ranges": IP_RANGES,
@@ -83,6 +91,7 @@ SCHEMAS = {
     "model_scores": MODEL_SCORES,
     "tree_nodes": TREE_NODES,
     "model_registry": MODEL_REGISTRY,
+    "logistic_terms": LOGISTIC_TERMS,
 }
 
 #: The three raw inputs of the preparation run.
