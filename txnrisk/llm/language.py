@@ -154,7 +154,8 @@ def predict_language(model: Model, text: Column) -> Column:
         for batch in texts:
             yield pd.DataFrame([predict(scores, t) for t in batch], columns=["lang", "score"])
 
-    return run(text)
+    # A deterministic function would run again for each filter on its result.
+    return run.asNondeterministic()(text)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
