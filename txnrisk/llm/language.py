@@ -12,7 +12,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -101,34 +101,39 @@ class Scores(dict):
 
     def __init__(self, model: Model) -> None:
         super().__init__(model.entries[0])
-        self.model, self.used = model, len(model.table)
-        spare = max(1_000, REMEMBERED // max(1, len(model.languages)))
-        self.table = np.vstack([model.table, np.zeros((spare, len(model.languages)))])
-
-    def __missing__(self, word: str) -> int:
-        self[word] = row = self.used
-        self.table[row] = self.back_off(f"_{word}_")
-        self.used += 1
-        return row
-
-    def back_off(self, word: str) -> np.ndarray:
-        """Mean score of the word's longest known n-grams."""
+        self.model, self.blank = model, len(model.table)
+        self.used = self.blank + 1
+        self.room = max(1_000, REMEMBERED // max(1, len(model.languages)))
+        self.table = np.vstack([model.table, np.zeros((1 + self.room, len(model.languages)))])
+
+    def back_off(self, word: str) -> list[int]:
+        """Rows of the word's longest known n-grams; a row of zeros if it has none."""
         for size in range(min(LONGEST, len(word)), 0, -1):
             grams = self.model.entries[size]
             if found := [grams[g] for i in range(len(word) - size + 1) if (g := word[i:i + size]) in grams]:
-                return self.model.table[found].sum(axis=0) / len(found)
-        return np.zeros(len(self.model.languages))
+                return found
+        return [self.blank]
+
+    def add(self, words: list[str]) -> None:
+        """Give each unseen word the mean score of its longest known n-grams."""
+        grams = [self.back_off(f"_{w}_") for w in words]
+        sizes = np.array([len(g) for g in grams])
+        sums = np.add.reduceat(self.table[list(chain.from_iterable(grams))], sizes.cumsum() - sizes)
+        self.table[self.used:self.used + len(words)] = sums / sizes[:, None]
+        self.update(zip(words, range(self.used, self.used + len(words))))
+        self.used += len(words)
 
     def of(self, words: dict[str, int]) -> np.ndarray:
         """The sum over ``words`` with their counts."""
         total, items = np.zeros(len(self.model.languages)), iter(words.items())
-        room = len(self.table) - len(self.model.table)
-        while part := list(islice(items, room)):
+        while part := dict(islice(items, self.room)):
             if self.used + len(part) > len(self.table):
                 self.clear()
                 self.update(self.model.entries[0])
-                self.used = len(self.model.table)
-            total += np.array([n for _, n in part], float) @ self.table[[self[w] for w, _ in part]]
+                self.used = self.blank + 1
+            if unseen := [w for w in part if w not in self]:
+                self.add(unseen)
+            total += np.array(list(part.values()), float) @ self.table[[self[w] for w in part]]
         return total
 
 
