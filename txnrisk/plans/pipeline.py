@@ -19,7 +19,7 @@ from txnrisk.plans.inputs import engineered, raw
 from txnrisk.plans.purchases import CATEGORICAL_FEATURES, device_velocity
 from txnrisk.session import work_path
 from txnrisk.sources.sinks import finish_run, new_run, write_table
-from txnrisk.sources.tables import RAW_TABLES, SCHEMAS, read_table
+from txnrisk.sources.tables import RAW_TABLES, SCHEMAS, read_csv, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,20 @@ LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"FROM {t}" for t in RAW_TABLES)
 
 
+def import_csv_exports(spark: SparkSession, csv_dir: str, output_path: str | None = None) -> str:
+    """Import ``<csv_dir>/<table>.csv`` of the three raw tables.
+
+    All of them are written as typed tables below ``output_path``.  Returns
+    their folder, which every job takes as its data folder.
+    """
+    home = output_path or work_path(spark, "imported")
+    run = new_run(home)
+    for name in RAW_TABLES:
+        write_table(read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name), table_path(run, name))
+    finish_run(spark, home, run)
+    return run
+
+
 def preprocess_all_datasets(spark: SparkSession, data_dir: str, output_path: str | None = None,
                             min_rows: int = 50, k: int = 10) -> DataFrame:
     """The whole preparation run.

@@ -7,7 +7,8 @@ column fails the run instead of silently reading as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PURCHASES = T.StructType([
@@ -97,6 +98,10 @@ SCHEMAS = {
 #: The three raw inputs of the preparation run.
 RAW_TABLES = ["purchases", "ip_ranges", "card_transactions"]
 
+#: Words that stand for a missing value in CSV exports.
+MISSING_WORDS = ("NaN", "nan", "-NaN", "-nan", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null",
+                 "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -136,25 +141,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str, name: str,
-             null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
-    """Read a header CSV export of one of the tables with its declared schema.
+             missing: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
+    """Read a CSV export of one of the tables with its declared column types.
+
+    The file (or each file of the folder) is UTF-8 with a header line; quoted
+    text may hold commas, doubled quotes and line breaks.  Empty fields and
+    the words in ``missing`` are NULL in every column if they are the whole
+    value.  Other text stays as it is.  A missing column, a row of another
+    length and a value that its column's type can't hold fail the read.
 
-    Malformed rows fail the read (``FAILFAST``); the header must name the
-    declared columns.  ``NaN`` in a double column is read as NaN and
-    ``null_tokens`` as NULL.
+    Because of line breaks in texts a file is read by one task, so large
+    exports should come in several files.
     """
     declared = SCHEMAS[name]
-    reader = (spark.read.option("header", True).option("mode", "FAILFAST")
-              .option("enforceSchema", False).option("nanValue", "NaN"))
-    df = reader.schema(declared).csv(path)
-    if null_tokens and null_tokens != ("",):
-        from pyspark.sql import functions as F
-        df = df.select(*[
-            F.when(F.col(f.name).isin(list(null_tokens)), None).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in declared.fields
-        ])
-    return df
+    stored = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+    check_schema(stored.schema, T.StructType([T.StructField(c, T.StringType()) for c in declared.names]), path)
+
+    def typed(field: T.StructField) -> Column:
+        text = F.when(~stored[field.name].isin("", *missing), stored[field.name])
+        if field.dataType == T.StringType():
+            return text.alias(field.name)
+        wrong = F.raise_error(F.concat(F.lit(f"{path}: {field.name} can't be "), text))
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), wrong)).alias(field.name)
+
+    return stored.select(*[typed(f) for f in declared.fields])
 
 
 def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
