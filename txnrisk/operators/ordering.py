@@ -29,7 +29,7 @@ def _sent_if_small(stats: DataFrame) -> DataFrame:
     return F.broadcast(stats.sparkSession.createDataFrame(rows, stats.schema))
 
 
-def _join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on group keys, where NULL is a group like any other."""
     names = {k: f"__key_{i}" for i, k in enumerate(keys)}
     condition = F.lit(True)
@@ -38,13 +38,13 @@ def _join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str)
     return df.join(other.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
-def _with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
+def with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
                  n_buckets: int, bucket_col: str) -> DataFrame:
     """Attach an equal-width bucket of ``order_col`` within each group."""
     lo, hi = f"__{bucket_col}_lo", f"__{bucket_col}_hi"
     if group_cols:
         stats = df.groupBy(*group_cols).agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
-        joined = _join_groups(df, _sent_if_small(stats), group_cols, "inner")
+        joined = join_groups(df, _sent_if_small(stats), group_cols, "inner")
     else:
         row = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi)).first()
         joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi])})
@@ -63,14 +63,14 @@ def add_next_value(df: DataFrame, order_col: str, out_col: str,
     """
     g = list(group_cols)
     b = "__bucket"
-    df = _with_bucket(df, g, order_col, n_buckets, b)
+    df = with_bucket(df, g, order_col, n_buckets, b)
     within = F.lead(order_col).over(Window.partitionBy(*g, b).orderBy(order_col))
     df = df.withColumn(out_col, within)
     first = (df.groupBy(*g, b).agg(F.min(order_col).alias("__bucket_min"))
              .withColumn("__next_bucket_min",
                          F.lead("__bucket_min").over(Window.partitionBy(*g).orderBy(b)))
              .drop("__bucket_min"))
-    df = _join_groups(df, first, g + [b], "left")
+    df = join_groups(df, first, g + [b], "left")
     return df.withColumn(out_col, F.coalesce(F.col(out_col), F.col("__next_bucket_min"))) \
              .drop("__next_bucket_min", b)
 
@@ -92,12 +92,12 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
     b = "__bucket"
     key = "__order_key"
     df = df.withColumn(key, -F.col(order_col) if descending else F.col(order_col))
-    df = _with_bucket(df, g, key, n_buckets, b)
+    df = with_bucket(df, g, key, n_buckets, b)
     totals = df.groupBy(*g, b).agg(*[fn(src).alias(f"__tot_{src}") for src in cols])
     before = Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, b, *[fn(f"__tot_{src}").over(before).alias(f"__off_{src}")
                                      for src in cols])
-    df = _join_groups(df, offsets, g + [b], "inner")
+    df = join_groups(df, offsets, g + [b], "inner")
     end = 0 if inclusive else -1
     upto = Window.partitionBy(*g, b).orderBy(key, *tie_cols).rowsBetween(Window.unboundedPreceding, end)
     for src, out in cols.items():

@@ -12,13 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions import is_missing
-from txnrisk.operators.ordering import add_running
+from txnrisk.operators.ordering import DEFAULT_BUCKETS, join_groups, with_bucket
 
 
 def _is_double(df: DataFrame, c: str) -> bool:
@@ -115,35 +114,40 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
                     qs: dict[str, float]) -> DataFrame:
     """Quantiles by linear interpolation at position q * (n - 1).
 
-    Values are first counted per distinct value (combined map-side), then
-    ranked with bucketed running totals; each requested order statistic is
-    found by a broadcast equi-join on the (small) target table.  Groups with
+    Values fall into buckets, whose sizes tell which of them hold the wanted
+    positions.  Only the values of those are counted and ordered.  Groups with
     no values are absent.
     """
     g = list(group_cols)
-    vc = long.where(F.col(value_col).isNotNull()).groupBy(*g, value_col) \
-        .agg(F.count(F.lit(1)).alias("__c"))
-    # Read three times below (ranks, sizes, lookups): keep the counts once.
-    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
-    vc = add_running(vc, value_col, {"__c": "__cum"}, group_cols=g)
-    sizes = vc.groupBy(*g).agg(F.sum("__c").alias("__n"))
-    targets = sizes.select(*g, "__n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), F.lit(float(q)).alias("p")) for name, q in qs.items()
-    ])).alias("__t")).select(*g, "__n", "__t.q", "__t.p")
-    pos = F.col("p") * (F.col("__n") - 1)
-    targets = targets.select(*g, "q", pos.alias("__pos"),
-                             F.floor(pos).cast("long").alias("__r0"),
-                             F.least(F.floor(pos).cast("long") + 1, F.col("__n") - 1).alias("__r1"))
-    ranks = targets.select(*g, "q", "__pos", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("__r0").alias("rank")),
-        F.struct(F.lit(1).alias("side"), F.col("__r1").alias("rank")))).alias("__s")) \
-        .select(*g, "q", "__pos", "__s.side", "__s.rank")
-    # Targets: at most groups x quantiles x 2 rows.
-    hit = vc.join(F.broadcast(ranks), g, "inner").where(
-        (F.col("__cum") - F.col("__c") <= F.col("rank")) & (F.col("rank") < F.col("__cum")))
-    picked = hit.groupBy(*g, "q", "__pos").agg(
-        F.max(F.when(F.col("side") == 0, F.col(value_col))).alias("__v0"),
-        F.max(F.when(F.col("side") == 1, F.col(value_col))).alias("__v1"))
+    b = "__bucket"
+    rows = with_bucket(long.where(F.col(value_col).isNotNull()).select(*g, value_col), g, value_col,
+                       DEFAULT_BUCKETS, b)
+    group = Window.partitionBy(*g)
+    earlier = group.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*g, b).agg(F.count(F.lit(1)).alias("__size")).select(
+        *g, b, "__size", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__size").over(group).alias("__n"))
+
+    def wanted(name: str, q: float) -> list[Column]:
+        """The two neighbours of the quantile's position."""
+        pos = F.lit(float(q)) * (F.col("__n") - 1)
+        low = F.floor(pos).cast("long")
+        return [F.struct(F.lit(name).alias("q"), pos.alias("pos"), F.lit(side).alias("side"), rank.alias("rank"))
+                for side, rank in enumerate((low, F.least(low + 1, F.col("__n") - 1)))]
+
+    inside = F.filter(F.array(*[w for name, q in qs.items() for w in wanted(name, q)]), lambda w: (
+        w["rank"] >= F.col("__before")) & (w["rank"] < F.col("__before") + F.col("__size")))
+    # At most groups x quantiles x 2 rows.
+    buckets = sizes.select(*g, b, "__before", inside.alias("__wanted")).where(F.size("__wanted") > 0)
+    counts = join_groups(rows, F.broadcast(buckets), [*g, b], "inner").groupBy(*g, b, value_col).agg(
+        F.count(F.lit(1)).alias("__c"), F.any_value("__before").alias("__before"),
+        F.any_value("__wanted").alias("__wanted"))
+    upto = F.col("__before") + F.sum("__c").over(Window.partitionBy(*g, b).orderBy(value_col))
+    hit = (counts.withColumn("__upto", upto).select(*g, value_col, "__c", "__upto", F.explode("__wanted").alias("__w"))
+           .where((F.col("__upto") - F.col("__c") <= F.col("__w.rank")) & (F.col("__w.rank") < F.col("__upto"))))
+    picked = hit.groupBy(*g, F.col("__w.q").alias("q"), F.col("__w.pos").alias("__pos")).agg(
+        F.max(F.when(F.col("__w.side") == 0, F.col(value_col))).alias("__v0"),
+        F.max(F.when(F.col("__w.side") == 1, F.col(value_col))).alias("__v1"))
     frac = F.col("__pos") - F.floor("__pos")
     # Interpolate from the nearer order statistic, as NumPy does.
     value = F.when(frac >= 0.5, F.col("__v1") - (F.col("__v1") - F.col("__v0")) * (1 - frac)) \
@@ -277,8 +281,7 @@ def density_curves(long: DataFrame, bins: dict[str, int], points: int = 200) ->
 def box_stats(long: DataFrame) -> DataFrame:
     """Per (feature, class): rows, quartiles, whiskers within 1.5 IQR and the
     number of values outside them."""
-    vals = long.where(F.col("value").isNotNull() & ~F.isnan("value")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     q = exact_quantiles(vals, ["feature", "class"], "value",
                         {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("__iqr", F.col("q3") - F.col("q1"))

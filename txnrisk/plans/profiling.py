@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import cyclic_hour, hour_of_day, nan_to_null, parse_timestamp
 from txnrisk.operators import profile as P
 from txnrisk.operators.risk import top_k_ranked
-from txnrisk.plans.inputs import engineered, raw, with_time
+from txnrisk.plans.inputs import engineered_numerics, raw, with_time
 from txnrisk.plans.purchases import ENGINEERED_SQL_CTE
 from txnrisk.sources.tables import CARD_COMPONENTS, CARD_FEATURES, RAW_TABLES
 
@@ -234,7 +234,7 @@ def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     p = raw(spark, data_dir, "purchases")
     flat = P.unpivot(p, ["purchase_value", "age"], "double", keep=["class"]) \
         .withColumnRenamed("column_name", "feature")
-    e = engineered(spark, data_dir)
+    e = engineered_numerics(spark, data_dir)
     capped = e.select("class", F.explode(F.array(
         F.struct(F.lit("time_since_signup_hours").alias("feature"),
                  F.when(F.col("time_since_signup_hours") < 1000, F.col("time_since_signup_hours")).alias("value")),
