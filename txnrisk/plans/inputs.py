@@ -26,8 +26,8 @@ def with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned purchases with country and time features (no frequencies)."""
-    return add_time_features(with_country(spark, data_dir))
+    """Cleaned purchases with time features (no country or frequencies)."""
+    return add_time_features(cleaned(spark, data_dir))
 
 
 def engineered_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
