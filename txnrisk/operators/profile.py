@@ -3,8 +3,8 @@ counts, exact quantiles, histograms, densities, box plots and correlations.
 
 Wide tables are unpivoted into ``(column_name, value)`` rows so the number
 of Spark jobs does not grow with the number of columns.  Exact quantiles are
-computed from distinct-value counts and bucketed running totals, so no task
-ever holds all values of a column.
+found in the few buckets of values that hold them, so no task ever holds all
+values of a column.
 """
 
 from __future__ import annotations
