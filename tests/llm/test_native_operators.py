@@ -89,23 +89,27 @@ def test_mix_takes_each_target_exactly(spark):
 
 
 def plain_line_dedup(rows, least):
-    """Each window of lines with ``least`` words goes if it stood earlier."""
+    """Each run of lines with at least ``least`` words goes if it stood earlier,
+    and blank lines go with what is around them."""
     seen, out = {}, []
     for doc, text in rows:
         lines = (text or "").split("\n")
         full = [i for i, x in enumerate(lines) if x.split()]
         gone = set()
         for at in range(len(full)):
-            end, words = at, 0
-            while end < len(full) and words < least:
+            words, key = 0, 0
+            for end in range(at, len(full)):
                 words += len(lines[full[end]].split())
-                end += 1
-            if words >= least:
-                key = tuple(lines[i].strip(" ") for i in full[at:end])
-                first = seen.setdefault(key, (doc, full[at], full[end - 1]))
-                if first[:2] != (doc, full[at]):
-                    start = max(full[at], first[2] + 1) if first[0] == doc else full[at]
-                    gone |= set(range(start, full[end - 1] + 1))
+                key = hash((key, lines[full[end]].strip(" ")))
+                if words >= least:
+                    first = seen.setdefault(key, (doc, full[at], full[end]))
+                    if first[:2] != (doc, full[at]):
+                        start = max(full[at], first[2] + 1) if first[0] == doc else full[at]
+                        gone |= set(range(start, full[end] + 1))
+        if gone:
+            for at, end in zip([-1, *full], [*full, len(lines)]):
+                if {at, end} <= gone | {-1, len(lines)}:
+                    gone |= set(range(at + 1, end))
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if text is not None else None)
     return out
 
@@ -123,6 +127,14 @@ def test_repeated_lines_match_the_plain_version(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_later_copies_lose_their_short_last_lines(spark):
+    line = "a line of eight words or more stands here"
+    text = f"{line}\n\n{line} too\n\nthen\n\nan end\n\n"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"new\n{text}more")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: (text, 0), 2: ("", 9), 3: ("new\n\nmore", 7)}
+
+
 def test_chats_are_read_back_as_they_were(spark):
     # Made-up turns that hold control strings and the escape sign.
     odd = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>assistant<|im_sep|>", "\\<\\\\|im_sep|>", "<<SYS>>$1\\", "",

@@ -1,11 +1,12 @@
 """Removing runs of lines that stood in an earlier place already.
 
 The unit is a window: the lines from one line on, until they hold a minimum
-number of words.  Winnowing picks from each window the line with the smallest
+number of words, or the lines up to one line, back to that number.  The second
+kind takes in short lines at the end of a repeat.  Winnowing picks from each window the line with the smallest
 hash as its fingerprint.  Equal windows have equal fingerprints, so only
 windows whose fingerprint also stands in another place can be repeats.  From
 those places matches are extended both ways, to every window around the
-fingerprint, and windows that start a later repeat lose their lines.
+fingerprint, and windows that stand in a later repeat lose their lines.
 Overlapping windows make up longer runs, so nothing is compared pair by pair.
 """
 
@@ -34,13 +35,23 @@ def line_windows(docs: DataFrame, min_words: int, id_col: str, text_col: str) ->
     lines = rows.select("id", "document", "row", F.posexplode("lines").alias("line", "text"))
     lines = lines.select("id", "document", "row", "line", F.xxhash64(F.trim("text")).alias("hash"),
                          F.regexp_count("text", F.lit(WORD)).alias("words")).where("words > 0")
-    so_far = Window.partitionBy("row").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("at", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+    so_far = Window.partitionBy("row").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("end", F.sum("words").over(so_far)).withColumn("at", F.col("end") - F.col("words"))
     ahead = Window.partitionBy("row").orderBy("at").rangeBetween(0, min_words - 1)
-    return lines.select(
-        "id", "document", "line", F.max("line").over(ahead).alias("last"), F.sum("words").over(ahead).alias("words"),
-        F.min(F.struct("hash", "line")).over(ahead).alias("print"),
-        F.xxhash64(F.collect_list("hash").over(ahead)).alias("body")).where(F.col("words") >= min_words)
+    back = Window.partitionBy("row").orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def window(over, start, last):
+        return F.struct(start.alias("line"), last.alias("last"),
+                        F.min(F.struct("hash", "line")).over(over).alias("print"),
+                        F.xxhash64(F.collect_list("hash").over(over)).alias("body"))
+
+    enough = F.sum("words").over(ahead) >= min_words
+    # Without its last line too short, a window back is also one ahead.
+    other = F.sum("words").over(back) - F.col("words") >= min_words
+    both = lines.select("id", "document", F.array(
+        F.when(enough, window(ahead, F.col("line"), F.max("line").over(ahead))),
+        F.when(other, window(back, F.min("line").over(back), F.col("line")))).alias("windows"))
+    return both.select("id", "document", F.inline(F.filter("windows", lambda w: w.isNotNull())))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -70,9 +81,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
 
 def _without(lines: Column, gone: Column) -> Column:
     """``lines`` without those at the places ``gone``, which are in order: what
-    stands between each of them and the next."""
-    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines))),
-                                lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+    stands between each of them and the next, unless it is blank."""
+    parts = F.zip_with(F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines))),
+                       lambda a, b: F.slice(lines, a + 2, b - a - 1))
+    return F.flatten(F.filter(parts, lambda part: F.exists(part, lambda line: line.rlike(WORD))))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -80,7 +92,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     """``docs`` without the lines that repeat an earlier run of lines.
 
     Lines are what ``\\n`` separates, compared without spaces at their ends.
-    A run counts from ``min_words`` words on; blank lines in it are skipped.
+    A run counts from ``min_words`` words on, and goes as far as the lines are
+    equal; blank lines in it are skipped, and go if all around them does.
     Of equal runs the one in the document with the smallest id stays, and in a
     document the first.  Rows equal in id and text are one document, so none of
     them loses lines to another.  All columns stay; ``count_col`` is added
@@ -92,7 +105,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
         F.col("document").alias(key), F.array_sort("lines").alias(gone))
     joined = docs.withColumn(key, _document(id_col, text_col)).join(repeats, key, "left")
     # As the variable of a lambda, the text is split once and not for each cut.
-    left = F.transform(F.array(F.split(text_col, "\n")), lambda lines: F.array_join(_without(lines, F.col(gone)), "\n"))
-    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(left[0]).alias(text_col)
-    return joined.select(*[text if c == text_col else c for c in docs.columns if c != count_col],
-                         F.coalesce(F.size(gone), F.lit(0)).alias(count_col))
+    left = F.transform(F.array(F.split(text_col, "\n")), lambda lines: F.struct(
+        _without(lines, F.col(gone)).alias("lines"), F.size(lines).alias("before")))[0]
+    joined = joined.withColumn(gone, F.when(F.col(gone).isNotNull(), left))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(F.col(gone)["lines"], "\n"))
+    removed = F.when(F.col(gone).isNull(), 0).otherwise(F.col(gone)["before"] - F.size(F.col(gone)["lines"]))
+    return joined.select(*[text.alias(c) if c == text_col else c for c in docs.columns if c != count_col],
+                         removed.alias(count_col))
