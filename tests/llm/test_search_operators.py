@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -98,6 +99,35 @@ def test_leaks_are_found_with_replaced_words(spark):
     assert decontamination.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_up_to_one_word_in_five_may_be_replaced_anywhere():
+    rng = random.Random(5)
+
+    def hashes(n):
+        return " ".join(f"t{rng.randint(0, 10**6)}" for _ in range(n)).encode()
+
+    for size in [*range(8, 31), 60]:
+        items = [hashes(size) for _ in range(40)]
+        bench = decontamination.Benchmark.of(list(enumerate(items)))
+        for i, item in enumerate(items):
+            copy = item.split()
+            # Every fifth word, or as many anywhere.
+            for at in range(i % 5, size - size % 5, 5) if i < 5 else rng.sample(range(size), size // 5):
+                copy[at] = b"new"
+            text = b" ".join([hashes(30), *copy, hashes(30)])
+            found = bench.overlaps(decontamination.word_hashes(text, decontamination.WordHashes()))
+            assert [(f[0], f[3]) for f in found] == [(i, size - size // 5)]
+            assert 30 <= found[0][1] <= found[0][2] < 30 + size
+
+
+def test_masks_fit_whichever_words_are_replaced():
+    masks = [int(m, 2) for m in decontamination.MASKS]
+    for size in range(decontamination.MIN_ITEM, 2 * decontamination.MIN_WORDS):
+        placed = [m << i for m in masks for i in range(size - m.bit_length() + 1)]
+        for gone in combinations(range(size), size // 5):
+            replaced = sum(1 << g for g in gone)
+            assert any(not p & replaced for p in placed)
+
+
 def test_license_templates(spark):
     templates = (("gpl", "general public license"), ("mine", "granted [free of charge] to {2} users [only]"))
     texts = ["General  public-LICENSE, general public license", "granted to users", "granted free of charge to all my users only",

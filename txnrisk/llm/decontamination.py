@@ -3,8 +3,8 @@
 A seed is a fixed mask over a few words in a row.  Only the words at its set
 positions are hashed, so a copy is still found where the others were replaced.
 The seeds of the benchmark are looked up in the documents' seeds; around each
-hit the two word sequences are compared, and the hit counts if enough words in
-a row agree, with few replaced among them.
+hit the two word sequences are compared, and the hit counts if they agree in
+four of five words over a long enough stretch.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from txnrisk.llm.shared import written
 
-#: Set positions of the masks.  With one word in five replaced, at least one
-#: mask fits somewhere in a passage of ``MIN_WORDS``.
-MASKS = ("11101011", "110010111", "1101100011", "1111011")
+#: Set positions of the masks.  Whichever words are replaced, up to one in
+#: five, at least one mask fits somewhere in a passage of 8 to 23 words.  Longer
+#: ones hold such a passage of ``MIN_WORDS`` or more.
+MASKS = ("1101111", "1100010111", "11110011", "111111", "1110001011")
 #: Words that must lie in the overlap, or the whole item if it has fewer.
 MIN_WORDS = 12
 #: Items with fewer words than this are too common to tell anything.
 MIN_ITEM = 8
-#: What a replaced word costs, in agreeing words: overlaps keep four in five.
+#: Agreeing words that make up for a replaced one: overlaps keep four in five.
 COST = 4
 #: Benchmark words that a task holds at once; larger benchmarks go in blocks.
 BLOCK_WORDS = 1_000_000
@@ -100,7 +101,7 @@ class Benchmark:
         """The longest overlap with each item: (item, first and last word of
         the document, agreeing words)."""
         best: dict[int, tuple[int, int, int, int]] = {}
-        tried: set[tuple[int, int, int]] = set()
+        tried: set[tuple[int, int]] = set()
         for mask, (hashes, items, places, near) in zip(MASKS, self.seeds):
             own = seeds(words, mask)
             at = np.flatnonzero(near[own >> np.uint64(44)])
@@ -108,26 +109,34 @@ class Benchmark:
             for here, a, b in zip(at[first < last], first[first < last], last[first < last]):
                 for item, place in zip(items[a:b].tolist(), places[a:b].tolist()):
                     shift = int(here) - place
-                    if (item, shift, place // MIN_WORDS) in tried:
+                    if (item, shift) in tried:
                         continue
-                    start, end, same = self._extend(words, item, shift, place)
-                    tried |= {(item, shift, part) for part in range((start - shift) // MIN_WORDS,
-                                                                    (end - shift) // MIN_WORDS + 1)}
-                    if end - start + 1 >= min(MIN_WORDS, len(self.items[item])):
-                        best[item] = max(best.get(item, (item, 0, 0, 0)), (item, start, end, same), key=lambda x: x[3])
+                    tried.add((item, shift))
+                    if found := self._overlap(words, item, shift):
+                        best[item] = max(best.get(item, (item, 0, 0, 0)), (item, *found), key=lambda x: x[3])
         return list(best.values())
 
-    def _extend(self, words: np.ndarray, item: int, shift: int, place: int) -> tuple[int, int, int]:
-        """Extend both ways from a hit while agreement outweighs replacements."""
+    def _overlap(self, words: np.ndarray, item: int, shift: int) -> tuple[int, int, int] | None:
+        """The longest stretch with four in five words agreeing, if it is long
+        enough: its first and last agreeing word, and how many there are.
+
+        Replaced words at its ends count for its length.
+        """
         other = self.items[item]
-        low, high = max(0, -shift), min(len(other), len(words) - shift)
+        least, low, high = min(MIN_WORDS, len(other)), max(0, -shift), min(len(other), len(words) - shift)
         same = other[low:high] == words[low + shift:high + shift]
-        gain = np.where(same, 1, -COST)
-        middle = place - low
-        right, left = gain[middle:].cumsum(), gain[:middle][::-1].cumsum()
-        end = middle + int(right.argmax())
-        start = middle - (int(left.argmax()) + 1 if len(left) and left.max() > 0 else 0)
-        return start + low + shift, end + low + shift, int(same[start:end + 1].sum())
+        if high - low < least or (COST + 1) * np.count_nonzero(same) < COST * least:
+            return None
+        score = np.concatenate([[0], np.where(same, 1, -COST).cumsum()])
+        # A stretch will do if the score is no lower after it than before.
+        highest = np.maximum.accumulate(score[::-1])
+        ends = len(same) - np.searchsorted(highest, score)
+        sizes = ends - np.arange(len(score))
+        start = int(sizes.argmax())
+        if sizes[start] < least:
+            return None
+        agree = start + low + shift + np.flatnonzero(same[start:ends[start]])
+        return int(agree[0]), int(agree[-1]), len(agree)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Benchmark]:
