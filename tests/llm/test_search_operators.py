@@ -119,6 +119,16 @@ def test_up_to_one_word_in_five_may_be_replaced_anywhere():
             assert 30 <= found[0][1] <= found[0][2] < 30 + size
 
 
+def test_equal_benchmark_items_take_no_room(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 100)
+    text = "one two three four five six seven eight nine ten"
+    rows = [(i, text if i % 2 else text.upper().replace(" ", ", ")) for i in range(9, 200)]
+    bench = spark.createDataFrame(rows, "item_id long, text string")
+    assert [b.ids for b in decontamination._blocks(bench, "item_id", "text")] == [[9]]
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r["item"] for r in decontamination.find_leaks(docs, bench).collect()] == [9]
+
+
 def test_masks_fit_whichever_words_are_replaced():
     masks = [int(m, 2) for m in decontamination.MASKS]
     for size in range(decontamination.MIN_ITEM, 2 * decontamination.MIN_WORDS):

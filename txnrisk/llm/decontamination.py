@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from txnrisk.llm.shared import written
+from txnrisk.llm.shared import ascii_lower, written
 
 #: Set positions of the masks.  Whichever words are replaced, up to one in
 #: five, at least one mask fits somewhere in a passage of 8 to 23 words.  Longer
@@ -41,6 +41,8 @@ BLOCK_WORDS = 1_000_000
 #: Letters and digits of ASCII are kept in lower case, other ASCII separates.
 _PLAIN = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32
                for c in range(256))
+#: The same separators in lower-case text.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 class WordHashes(dict):
@@ -140,12 +142,18 @@ class Benchmark:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Benchmark]:
-    """The benchmark in blocks small enough to be held by every task."""
-    rows = benchmark.select(F.col(id_col), F.col(text_col).cast("binary").alias("text"))
+    """The benchmark in blocks small enough to be held by every task.
+
+    Of items with the same words only the one with the smallest id is taken.
+    """
+    words = F.trim(F.regexp_replace(ascii_lower(F.col(text_col).cast("string")), _SEPARATORS, " "))
+    items = benchmark.groupBy(words.alias("words")).agg(
+        F.min(F.struct(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))).alias("item"))
+    rows = written(items.select("item.id", "item.text", F.xxhash64("words").alias("hash")), "benchmark-items")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / (6 * BLOCK_WORDS)))
     for part in range(parts):
-        block = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy(id_col).collect()
+        block = rows.where(F.pmod("hash", F.lit(parts)) == part).select("id", "text").orderBy("id").collect()
         yield Benchmark.of([(r[0], r[1]) for r in block])
 
 
