@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import decontamination, language, line_dedup, mixing, simhash
 from txnrisk.llm.queries import weigh_sources
-from txnrisk.llm.shared import free_name, written
+from txnrisk.llm.shared import free_name, numbered, written
 
 #: Probability from which on a document's language counts as known.
 LEAST_SCORE = 0.5
@@ -35,10 +35,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    others = written(groups.where("id != component_id").select(F.col("id").alias("doc_id")), "near-copies")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id.
+
+    Rows are told apart by a number, as ids can be missing or stand on several.
+    """
+    number, key = free_name(docs, "number"), free_name(docs, "key")
+    rows = numbered(docs, number)
+    # Rows without an id come last.
+    keys = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(number).alias("number"))
+    groups = simhash.near_duplicates(rows.withColumn(key, keys), shingle=3, max_bits=2, id_col=key)
+    others = groups.where("id.number != component_id.number").select(F.col("id.number").alias(number))
+    return rows.join(written(others, "near-copies"), number, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -177,3 +177,13 @@ def test_columns_that_clash_survive_the_pipeline_stages(spark):
         (f"{line}\nfirst", "en", 7, 8, 9, len(line) + 6), ("second", None, 7, 8, 9, 6), (None, "en", 7, 8, 9, None)]
     known = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
     assert [(r["doc_id"], r["lang"], r["found"]) for r in known] == [(1, "en", 7), (2, "en", 7)]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(f"w{rng.randint(0, 9999)}" for _ in range(50)) for _ in range(4))
+    # Repeated rows, rows without an id, and one id on two texts.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (None, b), (2, c), (3, d)])

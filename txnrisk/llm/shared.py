@@ -30,6 +30,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number of its own for each row, also for equal rows.
+
+    It is written, since rows read anew could be numbered otherwise.
+    """
+    return written(df.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``rows`` rows; otherwise
     Spark joins it by a shuffle."""
