@@ -54,12 +54,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the words it takes of each.
+    """The documents that the mix takes, with the words and texts it takes of each.
 
     ``taken`` counts repeats: a document of 100 words with 150 taken is read
-    once as a whole and once up to its 50th word.
+    once as a whole and once up to its 50th word.  ``mixed`` has these texts.
     """
-    return mixing.mix(docs, weigh_sources).where("taken > 0")
+    return mixing.mix_documents(docs, weigh_sources)
 
 
 STAGES = [

@@ -187,3 +187,23 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     assert Counter(map(tuple, left.collect())) == Counter([(1, a), (None, b), (2, c), (3, d)])
+
+
+def test_mix_gives_the_texts_it_takes(spark):
+    rng = random.Random(7)
+    rows = [(i % 50, rng.choice(["", " "]) + "".join(rng.choice("abc") + rng.choice([" ", "\n", " \t"]) for _ in range(i % 9)),
+             rng.choice("xyz"), "kept", i) for i in range(100)] + [(7, "a b c", "x", "kept", 5)] * 9 + [(8, None, "x", "kept", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number string, taken int")
+    weigh = lambda sources: {s: 9 if s == "x" else 1 for s in sources}
+    got = mixing.mix_documents(docs, weigh).collect()
+    counts = mixing.mix(docs, weigh).where("taken > 0").collect()
+    assert Counter((r["doc_id"], r["size"], r["taken"]) for r in got) == Counter(
+        (r["doc_id"], r["size"], r["taken"]) for r in counts)
+    assert any(r["taken"] % r["size"] for r in got)
+    for r in got:
+        repeats, rest = divmod(r["taken"], r["size"])
+        assert r["number"] == "kept" and r["mixed"][:repeats] == [r["text"]] * repeats
+        assert [p.split() for p in r["mixed"][repeats:]] == ([r["text"].split()[:rest]] if rest else [])
+        assert all(r["text"].startswith(p) for p in r["mixed"])
+    left = corpus_pipeline.mix_sources(spark, docs, "")
+    assert set(docs.columns) | {"mixed"} <= set(left.columns)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shared import WORD, broadcast_up_to, written
+from txnrisk.llm.shared import WORD, broadcast_up_to, free_name, numbered, written
 
 #: Documents that a range of keys holds on average, up to 2^16 ranges a source.
 RANGE_ROWS = 8192
+#: Between the last character of a word and the white space after it.
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def split_budget(sizes: dict, weights: dict, budget: float, most: float) -> dict:
@@ -41,7 +43,8 @@ def split_budget(sizes: dict, weights: dict, budget: float, most: float) -> dict
 
 
 def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int = 42,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document a mix of ``share`` times all words takes.
 
     ``weigh`` gets the list of sources and returns a weight for each; sources
@@ -49,7 +52,7 @@ def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int
     result has one row for each document: its id, ``source``, ``size`` in
     words, ``source_size``, ``target`` (words wanted from the source) and
     ``taken``: whole repeats first, then the documents of lowest key until the
-    target is used up, the last one in part.
+    target is used up, the last one in part.  Columns in ``keep`` stay.
 
     Null text has no words, null is a source like any other, and repeated rows
     are documents of their own.  The choice depends on seed, id and text only.
@@ -57,7 +60,7 @@ def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int
     rows = written(docs.select(
         F.col(id_col), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), id_col, text_col).alias("key")), "mix-sizes")
+        F.xxhash64(F.lit(seed), id_col, text_col).alias("key"), *keep), "mix-sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
     target = split_budget(sizes, weigh(list(sizes)), share * sum(sizes.values()), most)
@@ -80,4 +83,33 @@ def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int
     rest = F.floor("target") - repeats * F.col("source_size")
     return rows.select(
         id_col, "source", "size", "source_size", "target",
-        (repeats * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - before))).cast("long").alias("taken"))
+        (repeats * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - before))).cast("long").alias("taken"),
+        *keep)
+
+
+def mixed_texts(text: Column, size: Column, taken: Column) -> Column:
+    """The texts that make up ``taken`` words of a text of ``size`` words: the
+    whole of it for each repeat, then its first words as far as they are taken."""
+    size = F.greatest(size, F.lit(1))
+    rest = (taken % size).cast("int")
+    part = F.array_join(F.slice(F.split(text, _WORD_END), F.lit(1), rest), "")
+    whole = F.array_repeat(text, F.floor(taken / size).cast("int"))
+    return F.when(rest > 0, F.concat(whole, F.array(part))).otherwise(whole)
+
+
+def mix_documents(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int = 42,
+                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents that ``mix`` takes words of, with all of their columns.
+
+    Added are ``size``, ``source_size``, ``target`` and ``taken`` as ``mix``
+    gives them, and ``mixed``, the list of texts to train on.  They replace
+    columns of these names.
+    """
+    number, found = free_name(docs, "number"), free_name(docs, "found")
+    rows = numbered(docs, number)
+    added = ["size", "source_size", "target", "taken"]
+    counts = mix(rows, weigh, share, most, seed, id_col, text_col, source_col, keep=(number,)).where("taken > 0")
+    joined = rows.join(counts.select(number, F.struct(*added).alias(found)), number)
+    texts = mixed_texts(F.col(text_col), F.col(found)["size"], F.col(found)["taken"])
+    return joined.select(*[c for c in docs.columns if c not in (*added, "mixed")],
+                         *[F.col(found)[c].alias(c) for c in added], texts.alias("mixed"))
