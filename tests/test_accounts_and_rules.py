@@ -10,7 +10,7 @@ from txnrisk.sources.tables import PURCHASES, read_table
 
 
 def plain_rings(rows, most):
-    """Rings by merging the accounts of each device."""
+    """Rings by merging the accounts of each device, and those of crowded devices."""
     users, root = defaultdict(set), {r["user_id"]: r["user_id"] for r in rows}
 
     def find(u):
@@ -30,10 +30,11 @@ def plain_rings(rows, most):
     for u in root:
         rings[find(u)].append(u)
     out = set()
-    for ring, members in rings.items():
+    crowded = [(min(group), group, d) for d, group in users.items() if len(group) > most]
+    for ring, members, device in [*((ring, m, None) for ring, m in rings.items()), *crowded]:
         if len(members) > 1:
             own = [r["class"] for r in rows if r["user_id"] in set(members)]
-            out |= {(u, ring, len(members), len(own), own.count(1), own.count(1) / len(own)) for u in members}
+            out |= {(u, ring, len(members), len(own), own.count(1), own.count(1) / len(own), device) for u in members}
     return out
 
 
@@ -41,7 +42,7 @@ def plain_rings(rows, most):
 def test_rings_match_a_plain_union(spark, data_root, folder):
     rows = read_table(spark, f"{data_root}/{folder}", "purchases").distinct().collect()
     got = accounts.find_account_rings(spark, f"{data_root}/{folder}").collect()
-    assert len(got) == len({r["user_id"] for r in got})
+    assert len(got) == len({(r["user_id"], r["crowded_device"]) for r in got})
     assert {tuple(r) for r in got} == plain_rings(rows, 20)
 
 
@@ -50,7 +51,11 @@ def test_long_chain_is_one_ring(spark, tmp_path):
     rows += [(u, None, None, 1.0, "shared", None, None, None, None, None, 0) for u in range(40, 90)]
     spark.createDataFrame(rows, PURCHASES).write.parquet(f"{tmp_path}/purchases.parquet")
     got = accounts.find_account_rings(spark, str(tmp_path)).collect()
-    assert {tuple(r) for r in got} == {(u, 1, 40, 81, 40, 40 / 81) for u in range(1, 41)}
+    assert {tuple(r) for r in got if r["crowded_device"] is None} == {
+        (u, 1, 40, 81, 40, 40 / 81, None) for u in range(1, 41)}
+    # Account 40 also has two purchases of its own.
+    assert {tuple(r) for r in got if r["crowded_device"] is not None} == {
+        (u, 40, 50, 52, 0, 0, "shared") for u in range(40, 90)}
 
 
 def test_rule_figures_match_the_flags(spark, data_root):

@@ -16,28 +16,36 @@ from txnrisk.plans.inputs import cleaned, raw
 def find_account_rings(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
     """Accounts tied together by shared devices, with their ring's purchases and frauds.
 
-    A device that more than ``max_accounts`` accounts bought on is a fingerprint
-    many devices share, so it ties nobody.
+    A device that more than ``max_accounts`` accounts bought on may be a large
+    ring or a fingerprint that many devices share.  It ties no rings together;
+    its accounts are a group of their own, with the device as ``crowded_device``.
+    That is null for rings.  An account can be in a ring and in such groups.
     """
     purchases = distinct_rows(raw(spark, data_dir, "purchases"))
     used = purchases.where(F.col("device_id").isNotNull()).select("device_id", "user_id").distinct()
     shared = (used.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first"))
-              .where(F.col("n").between(2, max_accounts)))
+              .where("n > 1"))
     # Links to a device's first account connect all of its accounts.
-    links = used.join(shared, "device_id").where("user_id != first").select(
+    few = shared.where(F.col("n") <= max_accounts)
+    links = used.join(few, "device_id").where("user_id != first").select(
         F.col("user_id").alias("a"), F.col("first").alias("b")).distinct()
     found = components(links)
     members = found.select(F.col("node").alias("user_id"), F.col("root").alias("ring_id")).unionByName(
         found.select(F.col("root").alias("user_id"), F.col("root").alias("ring_id")).distinct())
+    crowded = used.join(shared.where(F.col("n") > max_accounts), "device_id").select(
+        "user_id", F.col("first").alias("ring_id"), F.col("device_id").alias("crowded_device"))
+    members = members.unionByName(crowded, allowMissingColumns=True)
 
     accounts = purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"),
                                                 F.count_if(F.col("class") == 1).alias("frauds"))
-    rings = members.join(accounts, "user_id").groupBy("ring_id").agg(
+    rings = members.join(accounts, "user_id").groupBy(
+        F.col("ring_id").alias("ring"), F.col("crowded_device").alias("device")).agg(
         F.count(F.lit(1)).alias("ring_accounts"), F.sum("purchases").alias("ring_purchases"),
         F.sum("frauds").alias("ring_frauds"))
-    return members.join(rings, "ring_id").select(
+    same = (F.col("ring_id") == F.col("ring")) & F.col("crowded_device").eqNullSafe(F.col("device"))
+    return members.join(rings, same).select(
         "user_id", "ring_id", "ring_accounts", "ring_purchases", "ring_frauds",
-        (F.col("ring_frauds") / F.col("ring_purchases")).alias("ring_fraud_rate"))
+        (F.col("ring_frauds") / F.col("ring_purchases")).alias("ring_fraud_rate"), "crowded_device")
 
 
 def _account_history(timed: DataFrame) -> DataFrame:
