@@ -37,3 +37,14 @@ def test_without_labels_nothing_is_known(spark):
     row = spark.createDataFrame([("some text",)], "text string").select(
         predict_language(model, F.col("text")).alias("found")).first()
     assert tuple(row["found"]) == ("und", 0.0)
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(2)
+    few = [sentence(rng, "aa") for _ in range(5)]
+    rows = [(t, "aa") for t in few * 2000] + [(sentence(rng, "oo"), "oo") for _ in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = train(docs, rows=20)
+    assert model.languages == ["aa", "oo"]
+    once = train(docs.distinct(), rows=20)
+    assert model.entries == once.entries and (model.table == once.table).all()

@@ -24,7 +24,7 @@ from txnrisk.llm.shared import broadcast_up_to, written
 
 #: Longest n-grams; words are padded with one sign at either end.
 LONGEST = 5
-#: The model learns from about this many documents of each language.
+#: The model learns from about this many different texts of each language.
 TRAIN_ROWS = 500
 #: Share of a language's words (or n-grams of one length) from which on an
 #: entry is kept: so no more than 1 / share of each language and length are.
@@ -55,13 +55,16 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows:
           min_share: float = MIN_SHARE) -> Model:
     """Learn from the documents whose text and language are not null.
 
-    Of languages with more than ``rows`` documents a share is taken by a hash
-    of the text.  Without labelled words the model has no languages.
+    Equal texts of a language count once.  Of languages with more than ``rows``
+    texts a share is taken by their hash.  Without labelled words the model has
+    no languages.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = labelled.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count(F.lit(1))).alias("share"))
+    texts = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = written(texts.groupBy("lang").agg(
+        F.least(F.lit(1.0), F.lit(float(rows)) / F.count(F.lit(1))).alias("share")), "language-shares")
     taken = labelled.join(broadcast_up_to(sizes, 10_000), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text").distinct()
     words = (taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     padded = F.concat(F.lit("_"), F.col("word"), F.lit("_"))
