@@ -31,6 +31,19 @@ def test_other_text_stays_as_it_is(spark, tmp_path):
     assert {(r["purchase_value"], r["age"], r["class"]) for r in rows} == {(0.1, 3, 0)}
 
 
+def test_files_without_line_breaks_are_split(spark, tmp_path):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    path = purchases(tmp_path, *[ROW.format(value=i, device='"a, ""b"""', age=3) for i in range(20_000)])
+    whole, split = (read_csv(spark, path, "purchases", line_breaks=b) for b in (True, False))
+    try:
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(map(repr, whole.collect())) == sorted(map(repr, split.collect()))
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_wrong_files_fail(spark, tmp_path):
     with pytest.raises(SchemaMismatch, match="missing column class"):
         read_csv(spark, purchases(tmp_path, "7", header="user_id"), "purchases")

@@ -44,16 +44,20 @@ LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"FROM {t}" for t in RAW_TABLES)
 
 
-def import_csv_exports(spark: SparkSession, csv_dir: str, output_path: str | None = None) -> str:
+def import_csv_exports(spark: SparkSession, csv_dir: str, output_path: str | None = None,
+                       line_breaks: bool = True) -> str:
     """Import ``<csv_dir>/<table>.csv`` of the three raw tables.
 
     All of them are written as typed tables below ``output_path``.  Returns
-    their folder, which every job takes as its data folder.
+    their folder, which every job takes as its data folder.  With
+    ``line_breaks=False``, for exports without any in their fields, large files
+    are read by many tasks.
     """
     home = output_path or work_path(spark, "imported")
     run = new_run(home)
     for name in RAW_TABLES:
-        write_table(read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name), table_path(run, name))
+        table = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name, line_breaks=line_breaks)
+        write_table(table, table_path(run, name))
     finish_run(spark, home, run)
     return run
 

@@ -141,7 +141,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str, name: str,
-             missing: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
+             missing: tuple[str, ...] = MISSING_WORDS, line_breaks: bool = True) -> DataFrame:
     """Read a CSV export of one of the tables with its declared column types.
 
     The file (or each file of the folder) is UTF-8 with a header line; quoted
@@ -150,11 +150,11 @@ def read_csv(spark: SparkSession, path: str, name: str,
     value.  Other text stays as it is.  A missing column, a row of another
     length and a value that its column's type can't hold fail the read.
 
-    Because of line breaks in texts a file is read by one task, so large
-    exports should come in several files.
+    Because of line breaks in texts a file is read by one task.  If no field
+    holds any, say so with ``line_breaks=False``: large files are then split.
     """
     declared = SCHEMAS[name]
-    stored = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    stored = (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
               .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
     check_schema(stored.schema, T.StructType([T.StructField(c, T.StringType()) for c in declared.names]), path)
 
