@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from txnrisk.llm.spelling import count_words, group_variants, near_words
+from txnrisk.llm.spelling import count_words, group_variants, near_words, words_of
 
 
 def one_edit(a, b):
@@ -54,7 +54,7 @@ def test_each_pair_is_found_once(spark, vocabulary):
 
 
 def test_words_are_counted_over_all_texts(spark):
-    docs = spark.createDataFrame([("Maßen ÉCOLE école-école apple1Apple aPPle", "x"), (None, "x"), ("", "x"),
-                                  ("apple four FOUR four " + "z" * 50_000, "x")], "text string, word string")
-    assert {tuple(r) for r in count_words(docs, least_count=2).collect()} == {("apple", 4), ("école", 2)}
-    assert group_variants(count_words(docs.limit(0))).collect() == []
+    docs = spark.createDataFrame([(1, "Maßen ÉCOLE école-école apple1Apple aPPle", "x"), (2, None, "x"), (3, "", "x"),
+                                  (1, "apple four FOUR four " + "z" * 50_000, "x")], "doc_id long, text string, word string")
+    assert {tuple(r) for r in count_words(words_of(docs), least_count=2).collect()} == {("apple", 4), ("école", 2)}
+    assert group_variants(count_words(words_of(docs.limit(0)))).collect() == []

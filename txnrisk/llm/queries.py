@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import (chat, decontamination, exact_dedup, language, licenses, line_dedup, mixing, ranked_search,
-                         simhash, spelling, substring_dedup, url_filter)
+from txnrisk.llm import (chat, decontamination, exact_dedup, html_text, language, licenses, line_dedup, mixing,
+                         ranked_search, simhash, spelling, substring_dedup, url_filter)
 from txnrisk.llm.shared import ascii_lower
 
 #: Sites that are always taken or left out: host, path, verdict.
@@ -125,13 +125,19 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def group_spellings(docs: DataFrame) -> DataFrame:
-    """The common form of each word of five letters or more that stands in the
-    texts at least three times."""
-    return spelling.group_variants(spelling.count_words(docs))
+def group_spellings(words: DataFrame) -> DataFrame:
+    """The common form of each word of five letters or more that is used at
+    least three times, from a row for each use."""
+    return spelling.group_variants(spelling.count_words(words))
 
 
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     found = ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = html_text.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -27,21 +27,26 @@ from txnrisk.llm.shared import ascii_lower, written
 #: A word is a run of Latin letters.
 LETTERS = r"[a-zÀ-ÿ]+"
 #: Symbols of the reduced alphabet.
-SYMBOLS = 6
+SYMBOLS = 8
 #: Letters of a word up to which its neighbours are listed.
 LONG = 32
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = 5, least_count: int = 3) -> DataFrame:
-    """``word`` and ``n`` of all words in the texts that are long and common enough.
+def words_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``word`` of every word in the texts, A-Z in lower case.
 
-    A-Z count as lower case.  Null texts have no words.
+    Null texts have no words.
     """
     words = F.regexp_extract_all(ascii_lower(F.col(text_col)), F.lit(LETTERS), F.lit(0))
-    return (docs.select(F.explode(F.filter(words, lambda w: F.char_length(w) >= least_letters)).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count))
+    return docs.select(F.col(id_col).alias("id"), F.explode(words).alias("word"))
+
+
+def count_words(words: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
+    """``word`` and ``n`` of all words that are long and common enough."""
+    return (words.where(F.char_length("word") >= least_letters).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= least_count))
 
 
 def reduced(codes: np.ndarray, symbols: int = SYMBOLS) -> np.ndarray:
@@ -57,6 +62,7 @@ def neighbour_keys(signs: np.ndarray, symbols: int = SYMBOLS) -> tuple[np.ndarra
     """
     n, length = signs.shape
     powers = np.array([pow(_BASE, i, 1 << 64) for i in range(length + 1)], np.uint64)
+    steps = np.multiply.outer(powers, np.arange(symbols, dtype=np.uint64))
     before = np.zeros((n, length + 1), np.uint64)
     for i in range(length):
         before[:, i + 1] = before[:, i] * powers[1] + signs[:, i]
@@ -66,7 +72,7 @@ def neighbour_keys(signs: np.ndarray, symbols: int = SYMBOLS) -> tuple[np.ndarra
         for more in range(1, symbols):
             fits = np.flatnonzero(signs[:, i] + np.uint64(more) <= symbols)
             rows.append(fits)
-            keys.append(own[fits] + np.uint64(more) * place)
+            keys.append(own[fits] + steps[length - 1 - i, more])
         # Of a run of equal symbols only the first one is left out.
         first = np.flatnonzero(signs[:, i] != signs[:, i - 1]) if i else np.arange(n)
         rows.append(first)
