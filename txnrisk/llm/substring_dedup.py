@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -290,31 +291,63 @@ def _shards(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _narrowed(parts: DataFrame, width: int, window: int) -> DataFrame:
-    """The runs in ``parts`` cut into narrower ones."""
+    """The runs in ``parts`` cut into narrower ones, whose ``origin`` is where their part starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, start.as_py() + at, *rest)
+            found = [(row, start.as_py(), start.as_py() + at, *rest)
                      for row, (start, part) in enumerate(zip(batch["start"], batch["bytes"]))
                      for at, *rest in narrower_runs(part.as_py(), width, window)]
-            rows, *rest = np.array(found, np.int64).reshape(-1, 5).T
+            rows, *rest = np.array(found, np.int64).reshape(-1, 6).T
             key, copies = (batch[c].take(pa.array(rows)) for c in ("key", "copies"))
             yield pa.RecordBatch.from_arrays([key, *map(pa.array, rest), copies],
-                                             ["key", "start", "windows", "anchor", "body", "copies"])
+                                             ["key", "origin", "start", "windows", "anchor", "body", "copies"])
 
     return parts.select("key", "start", "copies", "bytes").mapInArrow(
-        run, "key long, start long, windows long, anchor long, body long, copies long")
+        run, "key long, origin long, start long, windows long, anchor long, body long, copies long")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed ``bytes``, since whole texts are dealt out by key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            packed = pa.array([pack(t.as_py()) for t in batch["bytes"]], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("bytes"), "bytes", packed)
+
+    return docs.mapInArrow(run, docs.schema)
+
 
+def _bytes_of(bodies: DataFrame, sources: DataFrame, window: int, packed: bool) -> DataFrame:
+    """``bodies`` with the bytes that each run covers.
+
+    They are cut from ``sources``, which start at ``origin`` in the text ``key``.
+    """
+    wanted = bodies.groupBy(F.col("place.key").alias("of"), F.col("place.origin").alias("from")).agg(
+        F.collect_list(F.struct("anchor", "copies", "crowded", "place.start", "windows")).alias("runs"))
+    texts = sources.join(wanted, (F.col("key") == F.col("of")) & (F.col("origin") == F.col("from")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress if packed else bytes
+        for batch in batches:
+            rows, found = [], []
+            for row, (text, origin, runs) in enumerate(zip(batch["bytes"], batch["origin"], batch["runs"])):
+                text, origin = unpack(text.as_py()), origin.as_py()
+                for r in runs.as_py():
+                    at = r["start"] - origin
+                    rows.append(row)
+                    found.append((r["start"], r["anchor"], r["copies"], r["crowded"], text[at:at + r["windows"] + window - 1]))
+            columns = zip(*found) if found else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"].take(pa.array(rows, pa.int64())), *map(pa.array, columns, types)], names)
 
-def _bytes_of(bodies: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """``bodies`` with the bytes that each run covers."""
-    wanted = bodies.groupBy(F.col("place.key").alias("of")).agg(
-        F.collect_list(F.struct("anchor", "copies", "place.start", "windows")).alias("runs"))
-    texts = docs.join(wanted, F.col("key") == F.col("of")).select("key", "bytes", F.explode("runs").alias("run"))
-    return texts.select("key", "run.start", "run.anchor", "run.copies", F.substring(
-        "bytes", F.col("run.start").cast("int") + 1, F.col("run.windows").cast("int") + window - 1).alias("bytes"))
+    names = ["key", "start", "anchor", "copies", "crowded", "bytes"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+    return texts.select("key", "origin", "bytes", "runs").mapInArrow(
+        run, "key long, start long, anchor long, copies long, crowded boolean, bytes binary")
 
 
-def _repeated(runs: DataFrame, docs: DataFrame, window: int, crowded: int, narrower: tuple[int, ...]) -> DataFrame:
+def _repeated(runs: DataFrame, sources: DataFrame, window: int, crowded: int, narrower: tuple[int, ...],
+              packed: bool = False) -> DataFrame:
     """``key``, ``start`` and ``windows`` of what is repeated among ``runs``."""
     shared = (runs.groupBy(F.col("anchor").alias("of"))
               .agg(F.count(F.lit(1)).alias("n"), (F.min("body") == F.max("body")).alias("alike")).where("n > 1"))
@@ -324,29 +357,32 @@ def _repeated(runs: DataFrame, docs: DataFrame, window: int, crowded: int, narro
     whole = found.where("alike").select("key", "start", "windows")
 
     bodies = (found.where("NOT alike").groupBy("anchor", "body", "windows")
-              .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")))
+              .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "origin", "start")).alias("place")))
     bodies = written(bodies, "run-bodies")
     copied = bodies.where("copies > 1").select("anchor", "body", "windows")
     whole = whole.unionByName(found.join(copied, ["anchor", "body", "windows"]).select("key", "start", "windows"))
 
-    # Only anchors with a run that has no copy are left to look at.
+    # Only anchors with a run that has no copy are left to look at.  Their bytes
+    # are fetched once, and narrower runs are cut from these.
     left = written(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least"))
-                   .where("least = 1").select("anchor", "n"), "anchors-left")
-    few, many = left.where(F.col("n") <= crowded), left.where(F.col("n") > crowded)
-    parts = _bytes_of(bodies.join(few.select("anchor"), "anchor"), docs, window)
-    whole = whole.unionByName(_compare_parts(parts, window))
+                   .where("least = 1").select("anchor", (F.col("n") > crowded).alias("crowded")), "anchors-left")
+    parts = written(_bytes_of(bodies.join(left, "anchor"), sources, window, packed), "run-bytes")
+    whole = whole.unionByName(_compare_parts(parts.where("NOT crowded").drop("crowded"), window))
+    many = parts.where("crowded")
     if many.isEmpty():
         return whole
-    parts = _bytes_of(bodies.join(many.select("anchor"), "anchor"), docs, window)
-    runs = written(_narrowed(parts, narrower[0], window), "narrower-runs")
-    return whole.unionByName(_repeated(runs, docs, window, crowded, narrower[1:]))
+    runs = written(_narrowed(many, narrower[0], window), "narrower-runs")
+    parts = many.select("key", F.col("start").alias("origin"), "bytes")
+    return whole.unionByName(_repeated(runs, parts, window, crowded, narrower[1:]))
 
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
     """``key``, ``start`` and ``windows`` of all windows that stand in another
     place too, for documents with ``key`` and ``bytes``."""
     runs = written(_runs_of(docs, window), "anchored-runs")
-    return _repeated(runs.withColumn("copies", F.lit(1).cast("long")), docs, window, crowded, NARROWER)
+    runs = runs.withColumns({"origin": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")})
+    texts = _packed(docs.select("key", F.lit(0).cast("long").alias("origin"), "bytes"))
+    return _repeated(runs, texts, window, crowded, NARROWER, packed=True)
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
@@ -365,9 +401,9 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, unpack = [], zstandard.ZstdDecompressor().decompress
             for text, gone in zip(batch["bytes"], batch["gone"]):
-                text, edges = text.as_py(), []
+                text, edges = unpack(text.as_py()), []
                 for start, end in sorted((g["start"], g["start"] + g["windows"] + window - 1)
                                          for g in gone.as_py() or ()):
                     if edges and start <= edges[-1][1]:
@@ -382,7 +418,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "do
                 [batch["id"], *[pa.array(n, pa.int64()) for n in numbers], pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(gone, F.col("key") == F.col("of"), "left").select("id", "bytes", "gone").mapInArrow(
+    return _packed(rows).join(gone, F.col("key") == F.col("of"), "left").select("id", "bytes", "gone").mapInArrow(
         run, f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
