@@ -10,7 +10,7 @@ from txnrisk.sources.tables import PURCHASES, read_table
 
 
 def plain_rings(rows, most):
-    """Rings by merging the accounts of each device, and those of crowded devices."""
+    """Rings by merging the accounts of each device, and the accounts of crowded devices."""
     users, root = defaultdict(set), {r["user_id"]: r["user_id"] for r in rows}
 
     def find(u):
@@ -29,21 +29,29 @@ def plain_rings(rows, most):
     rings = defaultdict(list)
     for u in root:
         rings[find(u)].append(u)
-    out = set()
-    crowded = [(min(group), group, d) for d, group in users.items() if len(group) > most]
-    for ring, members, device in [*((ring, m, None) for ring, m in rings.items()), *crowded]:
+    out = {}
+    for ring, members in rings.items():
         if len(members) > 1:
             own = [r["class"] for r in rows if r["user_id"] in set(members)]
-            out |= {(u, ring, len(members), len(own), own.count(1), own.count(1) / len(own), device) for u in members}
-    return out
+            out |= {u: (u, ring, len(members), len(own), own.count(1), own.count(1) / len(own)) for u in members}
+    crowded = {d for d, group in users.items() if len(group) > most}
+    seen = defaultdict(list)
+    for r in rows:
+        if r["device_id"] in crowded:
+            seen[r["user_id"]].append((r["device_id"], r["class"]))
+    listed = {(u, len({d for d, _ in on}), len(on), sum(c == 1 for _, c in on), out[u][1] if u in out else None)
+              for u, on in seen.items()}
+    return set(out.values()), listed
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_rings_match_a_plain_union(spark, data_root, folder):
-    rows = read_table(spark, f"{data_root}/{folder}", "purchases").distinct().collect()
-    got = accounts.find_account_rings(spark, f"{data_root}/{folder}").collect()
-    assert len(got) == len({(r["user_id"], r["crowded_device"]) for r in got})
-    assert {tuple(r) for r in got} == plain_rings(rows, 20)
+def test_rings_and_crowded_devices_match_a_plain_union(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    rings, listed = plain_rings(read_table(spark, folder, "purchases").distinct().collect(), 20)
+    got = accounts.find_account_rings(spark, folder)
+    assert got.columns == ["user_id", "ring_id", "ring_accounts", "ring_purchases", "ring_frauds", "ring_fraud_rate"]
+    for rows, want in ((got.collect(), rings), (accounts.list_crowded_device_accounts(spark, folder).collect(), listed)):
+        assert len(rows) == len(want) and {tuple(r) for r in rows} == want
 
 
 def test_long_chain_is_one_ring(spark, tmp_path):
@@ -51,11 +59,9 @@ def test_long_chain_is_one_ring(spark, tmp_path):
     rows += [(u, None, None, 1.0, "shared", None, None, None, None, None, 0) for u in range(40, 90)]
     spark.createDataFrame(rows, PURCHASES).write.parquet(f"{tmp_path}/purchases.parquet")
     got = accounts.find_account_rings(spark, str(tmp_path)).collect()
-    assert {tuple(r) for r in got if r["crowded_device"] is None} == {
-        (u, 1, 40, 81, 40, 40 / 81, None) for u in range(1, 41)}
-    # Account 40 also has two purchases of its own.
-    assert {tuple(r) for r in got if r["crowded_device"] is not None} == {
-        (u, 40, 50, 52, 0, 0, "shared") for u in range(40, 90)}
+    assert {tuple(r) for r in got} == {(u, 1, 40, 81, 40, 40 / 81) for u in range(1, 41)}
+    listed = accounts.list_crowded_device_accounts(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in listed} == {(u, 1, 1, 0, 1 if u == 40 else None) for u in range(40, 90)}
 
 
 def test_rule_figures_match_the_flags(spark, data_root):

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import day_of_week, hour_of_day, hours_between
 from txnrisk.operators.geo import lookup_contain
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 
 def attach_group_count(df: DataFrame, key: str, out_col: str) -> DataFrame:
     """Rows sharing ``key`` counted over the whole table, on every row.
 
     Counted as a pre-aggregated group-by joined back rather than a window, so
-    a hot key is combined map-side and the join can be split by adaptive
-    skew handling.  A NULL key gets a NULL count.
+    a hot key is combined map-side.  The counts are written first: Spark splits
+    the join of a hot key only where nothing but a scan is on the other side.
+    A NULL key gets a NULL count.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out_col))
+    counts = write_table(counts, work_path(df.sparkSession, out_col))
     return df.join(counts, key, "left").select(*df.columns, out_col)
 
 

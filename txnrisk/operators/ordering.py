@@ -1,10 +1,10 @@
 """Order-dependent computations without a single global partition.
 
 A window ordered over a whole table (or over a class or a model) puts every
-row of that table into one task.  These helpers instead cut the ordering key
-into at most ``n_buckets`` equal-width buckets per group, aggregate each
-bucket (a table of at most groups x buckets rows), take the order-dependent
-step over that small table, and finish with a window inside each bucket.
+row of that table into one task.  These helpers instead cut the rows into
+evenly filled buckets by group and order value, aggregate each bucket (a table
+of a few rows for each task), take the order-dependent step over that small
+table, and finish with a window inside each bucket.
 """
 
 from __future__ import annotations
@@ -14,19 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 65536
-
-
-#: Statistics of at most this many groups are sent to every task.
-BROADCAST_GROUPS = 10_000
-
-
-def _sent_if_small(stats: DataFrame) -> DataFrame:
-    """Group statistics as a broadcast table when there are few groups."""
-    rows = stats.limit(BROADCAST_GROUPS + 1).collect()
-    if len(rows) > BROADCAST_GROUPS:
-        return stats
-    return F.broadcast(stats.sparkSession.createDataFrame(rows, stats.schema))
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 
 def join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -38,32 +27,30 @@ def join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str)
     return df.join(other.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
-def with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                 n_buckets: int, bucket_col: str) -> DataFrame:
-    """Attach an equal-width bucket of ``order_col`` within each group."""
-    lo, hi = f"__{bucket_col}_lo", f"__{bucket_col}_hi"
-    if group_cols:
-        stats = df.groupBy(*group_cols).agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi))
-        joined = join_groups(df, _sent_if_small(stats), group_cols, "inner")
-    else:
-        row = df.agg(F.min(order_col).alias(lo), F.max(order_col).alias(hi)).first()
-        joined = df.withColumns({lo: F.lit(row[lo]), hi: F.lit(row[hi])})
-    width = (F.col(hi).cast("double") - F.col(lo).cast("double"))
-    pos = (F.col(order_col).cast("double") - F.col(lo).cast("double")) / width * F.lit(float(n_buckets))
-    # Rows without an order value come first, in a bucket of their own.
-    bucket = F.when(F.col(order_col).isNull(), F.lit(-1)).when(width > 0, F.least(F.floor(pos), F.lit(n_buckets - 1))).otherwise(F.lit(0))
-    return joined.withColumn(bucket_col, bucket.cast("long")).drop(lo, hi)
+def with_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str, bucket_col: str,
+                tie_cols: Sequence[str] = ()) -> DataFrame:
+    """Attach a bucket number that grows with ``order_col`` within each group.
+
+    Buckets are the ranges that Spark cuts from a sample of the rows, one for
+    each shuffle partition, so they are evenly filled however the values are
+    spread.  Rows without an order value come first.  The result is written,
+    since a second run could cut it elsewhere.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.repartitionByRange(n, *group_cols, order_col, *tie_cols)
+    return write_table(cut.withColumn(bucket_col, F.spark_partition_id().cast("long")), work_path(spark, "ordered-rows"))
 
 
 def add_next_value(df: DataFrame, order_col: str, out_col: str,
-                   group_cols: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   group_cols: Sequence[str] = ()) -> DataFrame:
     """Add the next larger value of ``order_col`` (NULL for the largest).
 
     ``df`` must hold each ``order_col`` value once per group.
     """
     g = list(group_cols)
     b = "__bucket"
-    df = with_bucket(df, g, order_col, n_buckets, b)
+    df = with_bucket(df, g, order_col, b)
     within = F.lead(order_col).over(Window.partitionBy(*g, b).orderBy(order_col))
     df = df.withColumn(out_col, within)
     first = (df.groupBy(*g, b).agg(F.min(order_col).alias("__bucket_min"))
@@ -78,7 +65,7 @@ def add_next_value(df: DataFrame, order_col: str, out_col: str,
 def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
                 group_cols: Sequence[str] = (), descending: bool = False,
                 agg: str = "sum", inclusive: bool = True,
-                n_buckets: int = DEFAULT_BUCKETS, tie_cols: Sequence[str] = ()) -> DataFrame:
+                tie_cols: Sequence[str] = ()) -> DataFrame:
     """Running ``agg`` ('sum' or 'max') of ``cols`` (source -> output) in order.
 
     ``df`` should hold each ``order_col`` value once per group; otherwise
@@ -92,7 +79,7 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
     b = "__bucket"
     key = "__order_key"
     df = df.withColumn(key, -F.col(order_col) if descending else F.col(order_col))
-    df = with_bucket(df, g, key, n_buckets, b)
+    df = with_bucket(df, g, key, b, tie_cols)
     totals = df.groupBy(*g, b).agg(*[fn(src).alias(f"__tot_{src}") for src in cols])
     before = Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, b, *[fn(f"__tot_{src}").over(before).alias(f"__off_{src}")
@@ -112,10 +99,9 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
 
 
 def add_row_number(df: DataFrame, order_col: str, out_col: str, group_cols: Sequence[str] = (),
-                   tie_cols: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   tie_cols: Sequence[str] = ()) -> DataFrame:
     """1-based position of each row in ``order_col`` (then ``tie_cols``)
     order within its group, without a single-partition window."""
     out = df.withColumn("__one", F.lit(1))
-    out = add_running(out, order_col, {"__one": out_col}, group_cols=group_cols,
-                      tie_cols=tie_cols, n_buckets=n_buckets)
+    out = add_running(out, order_col, {"__one": out_col}, group_cols=group_cols, tie_cols=tie_cols)
     return out.drop("__one")

@@ -3,8 +3,8 @@ counts, exact quantiles, histograms, densities, box plots and correlations.
 
 Wide tables are unpivoted into ``(column_name, value)`` rows so the number
 of Spark jobs does not grow with the number of columns.  Exact quantiles are
-found in the few buckets of values that hold them, so no task ever holds all
-values of a column.
+found among the few values that a sketch leaves in question, so no task ever
+holds all values of a column.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions import is_missing
-from txnrisk.operators.ordering import DEFAULT_BUCKETS, join_groups, with_bucket
+from txnrisk.operators.ordering import join_groups
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 
 def _is_double(df: DataFrame, c: str) -> bool:
@@ -110,44 +112,61 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "top", "top_freq")
 
 
+#: Rank error of the quantile sketch, as a share of the rows.
+SKETCH_ERROR = 1e-5
+
+
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
-                    qs: dict[str, float]) -> DataFrame:
+                    qs: dict[str, float], error: float = SKETCH_ERROR) -> DataFrame:
     """Quantiles by linear interpolation at position q * (n - 1).
 
-    Values fall into buckets, whose sizes tell which of them hold the wanted
-    positions.  Only the values of those are counted and ordered.  Groups with
-    no values are absent.
+    A sketch of each group gives two values that the quantile lies between or
+    next to.  Only the few values from one to the other are ordered; the rows
+    below and above are two groups with a count and a range.  Groups with no
+    values are absent.
     """
     g = list(group_cols)
-    b = "__bucket"
-    rows = with_bucket(long.where(F.col(value_col).isNotNull()).select(*g, value_col), g, value_col,
-                       DEFAULT_BUCKETS, b)
-    group = Window.partitionBy(*g)
-    earlier = group.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy(*g, b).agg(F.count(F.lit(1)).alias("__size")).select(
-        *g, b, "__size", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"),
-        F.sum("__size").over(group).alias("__n"))
-
-    def wanted(name: str, q: float) -> list[Column]:
-        """The two neighbours of the quantile's position."""
-        pos = F.lit(float(q)) * (F.col("__n") - 1)
-        low = F.floor(pos).cast("long")
-        return [F.struct(F.lit(name).alias("q"), pos.alias("pos"), F.lit(side).alias("side"), rank.alias("rank"))
-                for side, rank in enumerate((low, F.least(low + 1, F.col("__n") - 1)))]
-
-    inside = F.filter(F.array(*[w for name, q in qs.items() for w in wanted(name, q)]), lambda w: (
-        w["rank"] >= F.col("__before")) & (w["rank"] < F.col("__before") + F.col("__size")))
-    # At most groups x quantiles x 2 rows.
-    buckets = sizes.select(*g, b, "__before", inside.alias("__wanted")).where(F.size("__wanted") > 0)
-    counts = join_groups(rows, F.broadcast(buckets), [*g, b], "inner").groupBy(*g, b, value_col).agg(
-        F.count(F.lit(1)).alias("__c"), F.any_value("__before").alias("__before"),
-        F.any_value("__wanted").alias("__wanted"))
-    upto = F.col("__before") + F.sum("__c").over(Window.partitionBy(*g, b).orderBy(value_col))
-    hit = (counts.withColumn("__upto", upto).select(*g, value_col, "__c", "__upto", F.explode("__wanted").alias("__w"))
-           .where((F.col("__upto") - F.col("__c") <= F.col("__w.rank")) & (F.col("__w.rank") < F.col("__upto"))))
-    picked = hit.groupBy(*g, F.col("__w.q").alias("q"), F.col("__w.pos").alias("__pos")).agg(
-        F.max(F.when(F.col("__w.side") == 0, F.col(value_col))).alias("__v0"),
-        F.max(F.when(F.col("__w.side") == 1, F.col(value_col))).alias("__v1"))
+    value = F.col(value_col).cast("double")
+    rows = long.where(F.col(value_col).isNotNull()).select(*g, value.alias(value_col))
+    edges = [min(max(q + side * 2 * error, 0.0), 1.0) for q in qs.values() for side in (-1, 1)]
+    sketch = F.percentile_approx(value_col, edges, max(1, round(1 / error)))
+    groups = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), sketch.alias("__edges"),
+                                  F.min(value_col).alias("__min"), F.max(value_col).alias("__max"))
+
+    def between(i: int, name: str, q: float) -> Column:
+        """The quantile's position, and the two values around it."""
+        low = F.when(F.lit(edges[2 * i] > 0), F.col("__edges")[2 * i]).otherwise(F.col("__min"))
+        high = F.when(F.lit(edges[2 * i + 1] < 1), F.col("__edges")[2 * i + 1]).otherwise(F.col("__max"))
+        return F.struct(F.lit(name).alias("q"), (F.lit(float(q)) * (F.col("__n") - 1)).alias("pos"),
+                        F.col("__n").alias("n"), low.alias("low"), high.alias("high"))
+
+    wanted = groups.select(*g, F.array(*[between(i, *item) for i, item in enumerate(qs.items())]).alias("__wanted"))
+    spark = long.sparkSession
+    # One row for each group, written so that Spark knows its size.
+    wanted = write_table(wanted, work_path(spark, "quantile-edges"))
+    v, low, high = F.col(value_col), F.col("__w.low"), F.col("__w.high")
+    side = F.when(v < low, -1).when(v > high, 1).otherwise(0).alias("__side")
+    counts = (join_groups(rows, wanted, g, "inner").select(*g, value_col, F.explode("__wanted").alias("__w"))
+              .groupBy(*g, "__w", side, F.when((v >= low) & (v <= high), v).alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__c"), F.min(v).alias("__least"), F.max(v).alias("__most")))
+    counts = write_table(counts, work_path(spark, "quantile-values"))
+
+    upto = F.sum("__c").over(Window.partitionBy(*g, "__w.q").orderBy("__side", "__v"))
+    ranked = counts.withColumn("__upto", upto)
+    first = F.floor("__w.pos").cast("long")
+    second = F.least(first + 1, F.col("__w.n") - 1)
+
+    def at(rank: Column) -> Column:
+        """The value at a rank, known also for the first and last row of a range."""
+        inside = (F.col("__upto") - F.col("__c") <= rank) & (rank < F.col("__upto"))
+        value = F.when((rank == F.col("__upto") - F.col("__c")) | (F.col("__side") == 0), F.col("__least"))
+        return F.max(F.when(inside, value.when(rank == F.col("__upto") - 1, F.col("__most"))))
+
+    picked = ranked.groupBy(*g, F.col("__w.q").alias("q"), F.col("__w.pos").alias("__pos")).agg(
+        at(first).alias("__v0"), at(second).alias("__v1"))
+    picked = write_table(picked, work_path(spark, "quantile-neighbours"))
+    if error < 1 and not picked.where("__v0 IS NULL OR __v1 IS NULL").isEmpty():
+        return exact_quantiles(long, group_cols, value_col, qs, error * 100)
     frac = F.col("__pos") - F.floor("__pos")
     # Interpolate from the nearer order statistic, as NumPy does.
     value = F.when(frac >= 0.5, F.col("__v1") - (F.col("__v1") - F.col("__v0")) * (1 - frac)) \

@@ -11,41 +11,68 @@ from txnrisk.operators.cleaning import PURCHASE_COLUMNS, distinct_rows
 from txnrisk.operators.graph import components
 from txnrisk.plans.geolocation import CLEAN_PURCHASES_CTE
 from txnrisk.plans.inputs import cleaned, raw
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 
-def find_account_rings(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
-    """Accounts tied together by shared devices, with their ring's purchases and frauds.
+def _used_devices(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account and device that it bought on, with its purchases and frauds
+    there, and each device with its number of accounts and the first of them.
 
-    A device that more than ``max_accounts`` accounts bought on may be a large
-    ring or a fingerprint that many devices share.  It ties no rings together;
-    its accounts are a group of their own, with the device as ``crowded_device``.
-    That is null for rings.  An account can be in a ring and in such groups.
+    Both are written, so Spark can split their joins where a device has very
+    many accounts.
     """
-    purchases = distinct_rows(raw(spark, data_dir, "purchases"))
-    used = purchases.where(F.col("device_id").isNotNull()).select("device_id", "user_id").distinct()
-    shared = (used.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first"))
-              .where("n > 1"))
+    spark = purchases.sparkSession
+    used = write_table(purchases.where(F.col("device_id").isNotNull()).groupBy("device_id", "user_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_if(F.col("class") == 1).alias("frauds")),
+        work_path(spark, "used-devices"))
+    devices = write_table(used.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first")),
+                          work_path(spark, "devices"))
+    return used, devices
+
+
+def _ring_members(used: DataFrame, devices: DataFrame, max_accounts: int) -> DataFrame:
+    """``user_id`` and ``ring_id`` of all accounts that share a device, directly or through others."""
     # Links to a device's first account connect all of its accounts.
-    few = shared.where(F.col("n") <= max_accounts)
+    few = devices.where((F.col("n") > 1) & (F.col("n") <= max_accounts))
     links = used.join(few, "device_id").where("user_id != first").select(
         F.col("user_id").alias("a"), F.col("first").alias("b")).distinct()
     found = components(links)
-    members = found.select(F.col("node").alias("user_id"), F.col("root").alias("ring_id")).unionByName(
+    return found.select(F.col("node").alias("user_id"), F.col("root").alias("ring_id")).unionByName(
         found.select(F.col("root").alias("user_id"), F.col("root").alias("ring_id")).distinct())
-    crowded = used.join(shared.where(F.col("n") > max_accounts), "device_id").select(
-        "user_id", F.col("first").alias("ring_id"), F.col("device_id").alias("crowded_device"))
-    members = members.unionByName(crowded, allowMissingColumns=True)
 
+
+def find_account_rings(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
+    """Accounts tied together by shared devices, with their ring's purchases and frauds.
+
+    A device that more than ``max_accounts`` accounts bought on is a fingerprint
+    that many devices share, and ties nobody together;
+    :func:`list_crowded_device_accounts` lists its accounts.
+    """
+    purchases = distinct_rows(raw(spark, data_dir, "purchases"))
+    members = _ring_members(*_used_devices(purchases), max_accounts)
     accounts = purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"),
                                                 F.count_if(F.col("class") == 1).alias("frauds"))
-    rings = members.join(accounts, "user_id").groupBy(
-        F.col("ring_id").alias("ring"), F.col("crowded_device").alias("device")).agg(
+    rings = members.join(accounts, "user_id").groupBy("ring_id").agg(
         F.count(F.lit(1)).alias("ring_accounts"), F.sum("purchases").alias("ring_purchases"),
         F.sum("frauds").alias("ring_frauds"))
-    same = (F.col("ring_id") == F.col("ring")) & F.col("crowded_device").eqNullSafe(F.col("device"))
-    return members.join(rings, same).select(
+    return members.join(rings, "ring_id").select(
         "user_id", "ring_id", "ring_accounts", "ring_purchases", "ring_frauds",
-        (F.col("ring_frauds") / F.col("ring_purchases")).alias("ring_fraud_rate"), "crowded_device")
+        (F.col("ring_frauds") / F.col("ring_purchases")).alias("ring_fraud_rate"))
+
+
+def list_crowded_device_accounts(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
+    """Accounts seen on devices with more than ``max_accounts`` accounts, for review.
+
+    Says how many such devices each account used, its purchases and frauds on
+    them, and the ring that it is in through other devices, if any.
+    """
+    used, devices = _used_devices(distinct_rows(raw(spark, data_dir, "purchases")))
+    crowded = devices.where(F.col("n") > max_accounts).select("device_id")
+    found = used.join(crowded, "device_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("crowded_devices"), F.sum("purchases").alias("crowded_purchases"),
+        F.sum("frauds").alias("crowded_frauds"))
+    return found.join(_ring_members(used, devices, max_accounts), "user_id", "left")
 
 
 def _account_history(timed: DataFrame) -> DataFrame:
