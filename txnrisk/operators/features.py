@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import day_of_week, hour_of_day, hours_between
@@ -24,6 +24,18 @@ def attach_group_count(df: DataFrame, key: str, out_col: str) -> DataFrame:
     return df.join(counts, key, "left").select(*df.columns, out_col)
 
 
+def count_so_far(df: DataFrame, key: str, time_col: str, out_col: str) -> DataFrame:
+    """Rows sharing ``key`` up to each row's own time, itself and others of that
+    moment included.  A NULL key gets a NULL count.
+
+    Rows are counted per moment first, so the running sum of a hot key is as
+    long as the time covered, not as its rows.
+    """
+    moments = df.where(F.col(key).isNotNull()).groupBy(key, time_col).agg(F.count(F.lit(1)).alias(out_col))
+    so_far = F.sum(out_col).over(Window.partitionBy(key).orderBy(time_col))
+    return df.join(moments.withColumn(out_col, so_far), [key, time_col], "left").select(*df.columns, out_col)
+
+
 def add_time_features(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "hour_of_day": hour_of_day("purchase_time"),
