@@ -1,11 +1,15 @@
 """Address parsing, time parts and both lookup rules on hand-built rows."""
 
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txnrisk.functions import cyclic_hour, day_of_week, hours_between, ip_to_int, parse_timestamp
+from txnrisk.operators import geo
 from txnrisk.operators.geo import lookup_asof, lookup_contain, validate_ranges
 
 RANGES = [(3232235777, 3232237823, "United States"), (167772160, 184549375, "United States"),
@@ -104,3 +108,18 @@ def test_time_parts(spark):
     assert [r["d"] for r in rows] == [6, 0, None]
     hours = spark.createDataFrame([(-5400.0,), (90000.0,)], "t double").select(cyclic_hour("t")).collect()
     assert [r[0] for r in hours] == [22.5, 1.0]
+
+
+@pytest.mark.parametrize("chunk", [7, 1000])
+def test_wide_overlapping_blocks_give_few_intervals(spark, chunk):
+    rng = random.Random(4)
+    blocks = [(i * 3, 60_000 - rng.randint(0, 40_000), rng.choice(["A", "B", "C", None])) for i in range(300)]
+    blocks += [(x, x + rng.randint(0, 40), "D") for x in rng.sample(range(70_000), 200)] + [(5, 4, "E"), blocks[0], blocks[9]]
+    ranges = spark.createDataFrame(blocks, f"{geo.LOWER} long, {geo.UPPER} long, {geo.COUNTRY} string")
+    found = sorted(geo.contain_intervals(ranges, chunk).collect())
+    assert len(found) <= 2 * len(blocks) + 4 * len(blocks) / chunk
+    assert all(a["end"] < b["start"] for a, b in zip(found, found[1:]))
+    for address in (*range(0, 2000, 7), *(x for a, b, _ in blocks for x in (a, b, b + 1))):
+        around = [(-a, b, c is None, c or "", c) for a, b, c in blocks if a <= address <= b]
+        hit = [r[geo.COUNTRY] for r in found if r["start"] <= address <= r["end"]]
+        assert hit == ([min(around)[4]] if around else [])

@@ -24,17 +24,27 @@ Rules
 
 from __future__ import annotations
 
+import heapq
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import add_next_value, add_running
-from txnrisk.session import checkpoint_root
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 LOWER = "lower_bound_ip_address"
 UPPER = "upper_bound_ip_address"
 COUNTRY = "country"
 UNKNOWN = "Unknown"
 
+#: Bounds of blocks that one task goes through.
+CHUNK = 200_000
 #: Largest bucketed interval table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -72,40 +82,75 @@ def asof_intervals(ranges: DataFrame) -> DataFrame:
     return mid.unionByName(low)
 
 
-def contain_intervals(ranges: DataFrame) -> DataFrame:
+def _winning_blocks(blocks: pd.DataFrame, start: int, end: int) -> Iterator[tuple[int, int, str | None]]:
+    """Intervals from ``start`` to ``end`` and the country of the block that wins there.
+
+    Goes through the bounds in order with all open blocks on a heap.
+    """
+    blocks = blocks.sort_values(LOWER)
+    opened, waiting, last = [], 0, None
+    lowers, uppers = blocks[LOWER].to_numpy(), blocks[UPPER].to_numpy()
+    countries = blocks[COUNTRY].astype(object).where(blocks[COUNTRY].notna(), None)
+    keys = [(-low, up, c is None, c or "") for low, up, c in zip(lowers.tolist(), uppers.tolist(), countries)]
+    bounds = np.unique(np.concatenate([[start], lowers, uppers + 1]))
+    bounds = bounds[(bounds >= start) & (bounds <= end)].tolist()
+    for at, stop in zip(bounds, [*bounds[1:], end + 1]):
+        while waiting < len(keys) and -keys[waiting][0] <= at:
+            heapq.heappush(opened, keys[waiting])
+            waiting += 1
+        while opened and opened[0][1] < at:
+            heapq.heappop(opened)
+        country = (None if opened[0][2] else opened[0][3],) if opened else None
+        if last and last[2] == country:
+            last = last[0], stop - 1, country
+            continue
+        if last and last[2]:
+            yield last[0], last[1], last[2][0]
+        last = at, stop - 1, country
+    if last and last[2]:
+        yield last[0], last[1], last[2][0]
+
+
+def contain_intervals(ranges: DataFrame, chunk: int = CHUNK, span: tuple[int, int, int] | None = None) -> DataFrame:
     """Disjoint intervals reproducing the containment rule.
 
-    Block bounds cut the address line into elementary segments; each segment
-    takes the winning block among those covering it.  Segments covered by no
-    block are absent.  Returns ``start, end, country``.
+    The address line is cut into chunks with about ``chunk`` bounds of blocks,
+    and one task goes through each.  Blocks that look the same from inside a
+    chunk are reduced to their winner before they are sent there, so wide
+    blocks don't multiply.  Addresses in no block are absent.  ``span`` (number
+    of blocks, lowest and highest address) may be passed when already known.
+    Returns ``start, end, country``.
     """
-    blocks = (ranges.select(LOWER, UPPER, COUNTRY)
-              .where(F.col(LOWER) <= F.col(UPPER)).dropDuplicates())
-    points = (blocks.select(F.col(LOWER).alias("p"))
-              .union(blocks.select((F.col(UPPER) + 1).alias("p"))).distinct())
-    segments = (add_next_value(points, "p", "__next").where(F.col("__next").isNotNull())
-                .select(F.col("p").alias("start"), (F.col("__next") - 1).alias("end")))
-    # Which blocks cover each segment start: a bucketed range join on the
-    # dimension side only.
-    n_blocks, lo, hi = _span(blocks, LOWER, UPPER)
-    shift = _shift_for(hi - lo if n_blocks else 0, max(n_blocks, 1))
-    exploded = blocks.withColumn(
-        "__b", F.explode(F.sequence(F.shiftright(LOWER, shift), F.shiftright(UPPER, shift))))
-    covered = segments.join(
-        exploded,
-        (F.shiftright(segments["start"], shift) == exploded["__b"])
-        & (exploded[LOWER] <= segments["start"]) & (segments["start"] <= exploded[UPPER]),
-        "inner")
-    winner_key = F.struct(-F.col(LOWER), F.col(UPPER), _nulls_last_key(COUNTRY))
-    return covered.groupBy("start", "end").agg(F.min_by(COUNTRY, winner_key).alias(COUNTRY))
+    blocks = ranges.select(LOWER, UPPER, COUNTRY).where(F.col(LOWER) <= F.col(UPPER))
+    n, first, last = span or _span(blocks, LOWER, UPPER)
+    cuts = [first]
+    if 2 * n > chunk:
+        parts = -(-2 * n // chunk)
+        shares = [i / parts for i in range(1, parts)]
+        bounds = blocks.select(F.explode(F.array(LOWER, UPPER)).alias("bound"))
+        cuts = sorted({first, *bounds.agg(F.percentile_approx("bound", shares, 100 * parts)).first()[0]})
+    starts = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    ends = F.array(*[F.lit(c - 1) for c in cuts[1:]], F.lit(last)).cast("array<bigint>")
+    parts = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")),
+                     lambda c: (c["start"] <= F.col(UPPER)) & (F.col(LOWER) <= c["end"]))
+    inner = [F.when(F.col(LOWER) > F.col("part.start"), F.col(LOWER)).alias("from"),
+             F.when(F.col(UPPER) < F.col("part.end"), F.col(UPPER)).alias("to")]
+    key = F.struct((-F.col(LOWER)).alias("before"), UPPER, F.col(COUNTRY).isNull().alias("none"), COUNTRY)
+    sent = (blocks.select(LOWER, UPPER, COUNTRY, F.explode(parts).alias("part")).groupBy("part", *inner)
+            .agg(F.min(key).alias("best"))
+            .select("part.start", "part.end", (-F.col("best.before")).alias(LOWER), f"best.{UPPER}", f"best.{COUNTRY}"))
+
+    def sweep(rows: pd.DataFrame) -> pd.DataFrame:
+        found = _winning_blocks(rows, int(rows["start"].iloc[0]), int(rows["end"].iloc[0]))
+        return pd.DataFrame(found, columns=["start", "end", COUNTRY])
+
+    return sent.groupBy("start", "end").applyInPandas(sweep, f"start long, end long, {COUNTRY} string")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the shared checkpoint folder once, so
-    its size check and the join that follows read it instead of recomputing
-    it (and its lineage is cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a small derived table once, so its size check and the join that
+    follows read it instead of recomputing it."""
+    return write_table(df, work_path(df.sparkSession, "intervals"))
 
 
 def _span(df: DataFrame, start: str, end: str) -> tuple[int, int, int]:
@@ -123,9 +168,12 @@ def _shift_for(span: int, n: int) -> int:
 
 def built_intervals(ranges: DataFrame, rule: str) -> tuple[DataFrame, int, int, int]:
     """The written interval table of ``rule`` for what ``ranges`` holds now,
-    with its count and span."""
-    build = contain_intervals if rule == "contain" else asof_intervals
-    intervals = materialize(build(ranges))
+    with a bound of its count and its span."""
+    if rule == "contain":
+        n, first, last = span = _span(ranges.where(F.col(LOWER) <= F.col(UPPER)), LOWER, UPPER)
+        # Each bound of a block starts one interval at most.
+        return materialize(contain_intervals(ranges, span=span)), 2 * n, first, last
+    intervals = materialize(asof_intervals(ranges))
     return intervals, *_span(intervals, "start", "end")
 
 
@@ -211,3 +259,6 @@ def validate_ranges(ranges: DataFrame) -> DataFrame:
         F.col(COUNTRY).isNull().alias("country_missing"))
     return result.where(F.col("repeated") | F.col("inverted") | F.col("overlapping")
                         | F.col("country_missing"))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,7 +40,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
             raise TableExists(path) from e
         raise
     _written.add(path)
-    return df.sparkSession.read.parquet(path)
+    # A known schema saves the job that would look for it in the files.
+    reader = df.sparkSession.read if partition_by else df.sparkSession.read.schema(df.schema)
+    return reader.parquet(path)
 
 
 def new_run(output_path: str) -> str:
