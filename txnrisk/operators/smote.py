@@ -4,13 +4,12 @@ Each smaller class is grown to the majority count with rows
 x + u * (x' - x), where x is a row of the class, x' one of its k nearest
 other rows of the class (Euclidean) and u in [0, 1).  Originals are kept.
 
-Neighbours are exact.  A class's rows are hashed into blocks of at most
-``block_rows`` rows; every (query block, candidate block) pair is one
-co-grouped task that computes its distance matrix with NumPy and keeps only
-the k best candidates per query row, so no task ever holds more than two
-blocks.  The per-row candidates of all blocks are then merged to the k best
-by (distance, id).  The work is quadratic in the class size, which suits the
-rare class it is meant for.
+Neighbours are exact.  A class's rows are dealt to the nearest of a few pivots
+and into blocks of about ``block_rows`` rows.  Each row first looks for
+neighbours in its own block.  Another block is only searched if it can hold a
+closer one: by the triangle inequality none is closer than the distance to the
+block's pivot less the block's radius.  No task holds more than two blocks.
+The candidates are then merged to the k best by (distance, id).
 
 Synthetic rows are generated in parallel from ``spark.range``: a seeded
 hash of the row index picks x, the neighbour rank and u, so the result does
@@ -22,6 +21,7 @@ from __future__ import annotations
 import logging
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,33 +30,87 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import add_row_number
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
-_KNN_SCHEMA = "qid long, nid long, d double"
-
-
-def _block_knn(k: int):
-    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or cands.empty:
-            return pd.DataFrame({"qid": [], "nid": [], "d": []})
-        q = np.stack(queries["v"].to_numpy())
-        c = np.stack(cands["v"].to_numpy())
-        qid = queries["id"].to_numpy()
-        cid = cands["id"].to_numpy()
-        d = ((q[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        d[qid[:, None] == cid[None, :]] = np.inf
-        keep = min(k, c.shape[0])
-        # Order by (distance, id): sort ids first, then a stable sort by distance.
-        by_id = np.argsort(cid, kind="stable")
-        d_sorted = d[:, by_id]
-        order = np.argsort(d_sorted, axis=1, kind="stable")[:, :keep]
-        rows = np.repeat(np.arange(q.shape[0]), keep)
-        nid = cid[by_id][order.reshape(-1)]
-        dist = d_sorted[rows, order.reshape(-1)]
-        ok = np.isfinite(dist)
-        return pd.DataFrame({"qid": qid[rows][ok], "nid": nid[ok], "d": np.sqrt(dist[ok])})
-    return run
+#: Pivots at most; larger classes have several blocks around each.
+MOST_PIVOTS = 2048
+#: Rows whose distances to a block are held at once.
+SLICE = 128
+#: Share of a distance that is added against rounding.
+SLACK = 1e-9
+
+
+def _nearest(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and distances of the k nearest candidates of each query, by
+    (distance, id); missing ones are at infinity.  A row is no neighbour of itself."""
+    candidates = candidates.sort_values("id")
+    q, c = np.stack(queries["v"].to_numpy()), np.stack(candidates["v"].to_numpy())
+    ids, own = candidates["id"].to_numpy(), queries["id"].to_numpy()
+    near, far = np.zeros((len(q), k), np.int64), np.full((len(q), k), np.inf)
+    for at in range(0, len(q), SLICE):
+        part = slice(at, at + SLICE)
+        d = np.sqrt(((q[part, None, :] - c[None, :, :]) ** 2).sum(axis=2))
+        d[own[part, None] == ids[None, :]] = np.inf
+        order = np.argsort(d, axis=1, kind="stable")[:, :k]
+        near[part, :order.shape[1]], far[part, :order.shape[1]] = ids[order], np.take_along_axis(d, order, axis=1)
+    return near, far
+
+
+def _as_rows(queries: pd.DataFrame, near: np.ndarray, far: np.ndarray) -> pd.DataFrame:
+    found = np.isfinite(far)
+    return pd.DataFrame({"qid": np.repeat(queries["id"].to_numpy(), found.sum(axis=1)), "nid": near[found], "d": far[found]})
+
+
+def _distances(vectors: pd.Series, pivots: np.ndarray) -> np.ndarray:
+    """Distances of some vectors to all pivots."""
+    v = np.stack(vectors.to_numpy())
+    return np.concatenate([np.sqrt(((v[at:at + SLICE, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+                           for at in range(0, len(v), SLICE)])
+
+
+class Blocks:
+    """Points in blocks around pivots: ``rows`` with ``id``, ``v`` and ``block``,
+    and the pivot and radius of each block."""
+
+    def __init__(self, points: DataFrame, block_rows: int):
+        spark = points.sparkSession
+        count = min(MOST_PIVOTS, math.ceil(2 * points.count() / block_rows))
+        # At most MOST_PIVOTS rows.
+        pivots = np.array([r["v"] for r in points.orderBy(F.xxhash64("id"), "id").limit(count).collect()])
+
+        def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                d = _distances(batch["v"], pivots)
+                yield batch.assign(pivot=d.argmin(axis=1), gap=d.min(axis=1))
+
+        dealt = write_table(points.select("id", "v").mapInPandas(deal, "id long, v array<double>, pivot int, gap double"),
+                            work_path(spark, "dealt-points"))
+        sizes = dealt.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("parts"))
+        # One row for each pivot.
+        part = F.pmod(F.xxhash64("id"), F.col("parts"))
+        rows = dealt.join(F.broadcast(sizes), "pivot").withColumn("block", F.col("pivot") * F.lit(1 << 32) + part)
+        found = rows.groupBy("block").agg(F.first("pivot").alias("pivot"), F.max("gap").alias("radius")).collect()
+        self.ids = np.array([r["block"] for r in found], np.int64)
+        self.pivots = pivots[[r["pivot"] for r in found]]
+        self.radii = np.array([r["radius"] for r in found])
+        self.rows = rows.select("id", "v", "block")
+
+    def open_pairs(self, reached: DataFrame) -> DataFrame:
+        """``reached`` once for each other block that can hold a point within ``reach``."""
+        ids, pivots, radii = self.ids, self.pivots, self.radii
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                d = _distances(batch["v"], pivots)
+                least = d - radii - SLACK * (d + radii)
+                query, other = np.nonzero((least <= batch["reach"].to_numpy()[:, None])
+                                          & (ids[None, :] != batch["block"].to_numpy()[:, None]))
+                yield batch.iloc[query].assign(other=ids[other])
+
+        return reached.mapInPandas(run, "id long, v array<double>, block long, reach double, other long")
 
 
 def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
@@ -64,18 +118,31 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 2048) -> Dat
 
     ``points`` has ``id`` (unique) and ``v`` (array<double>).
     """
-    m = points.count()
-    blocks = max(1, math.ceil(m / block_rows))
-    pts = points.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("blk"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = pts.select(F.col("id").alias("id"), F.col("v").alias("v"),
-                         F.col("blk").alias("qblk"), every.alias("pblk"))
-    cands = pts.select(F.col("id").alias("id"), F.col("v").alias("v"),
-                       F.col("blk").alias("pblk"), every.alias("qblk"))
-    partial = (queries.groupBy("qblk", "pblk").cogroup(cands.groupBy("qblk", "pblk"))
-               .applyInPandas(_block_knn(k), _KNN_SCHEMA))
+    spark = points.sparkSession
+    blocks = Blocks(points, block_rows)
+
+    def within(rows: pd.DataFrame) -> pd.DataFrame:
+        near, far = _nearest(rows, rows, k)
+        return rows.assign(reach=far[:, -1], near=list(near), far=list(far))
+
+    own = write_table(blocks.rows.groupBy("block").applyInPandas(
+        within, "id long, v array<double>, block long, reach double, near array<long>, far array<double>"),
+        work_path(spark, "block-neighbours"))
+    asked = write_table(blocks.open_pairs(own.drop("near", "far")), work_path(spark, "open-blocks"))
+    pairs = asked.select(F.col("block").alias("asking"), F.col("other").alias("searched")).distinct()
+    others = blocks.rows.join(pairs, F.col("block") == F.col("searched")).drop("block")
+
+    def across(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
+            return pd.DataFrame({"qid": [], "nid": [], "d": []})
+        return _as_rows(queries, *_nearest(queries, candidates, k))
+
+    found = asked.groupBy("block", "other").cogroup(others.groupBy("asking", "searched")).applyInPandas(
+        across, "qid long, nid long, d double")
+    inside = own.select(F.col("id").alias("qid"), F.explode(F.arrays_zip("near", "far")).alias("n")).select(
+        "qid", F.col("n.near").alias("nid"), F.col("n.far").alias("d")).where(F.col("d") < float("inf"))
     w = Window.partitionBy("qid").orderBy("d", "nid")
-    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return inside.unionByName(found).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def _uniform(seed: int, tag: str, i) -> F.Column:
