@@ -37,10 +37,14 @@ from math import factorial
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.operators.trees import Ensemble
 
+#: Rows whose attributions are summed up at once.
+SUMMED_ROWS = 4096
+
 
 @dataclass
 class NodeArrays:
@@ -257,6 +261,61 @@ def shap_frame_fn(paths: PathArrays, features: list[str], batch_rows: int = 256)
     return run
 
 
+def _spread(df):
+    """``df`` in at least two partitions for each task slot, or as many as shuffles have."""
+    spark = df.sparkSession
+    return df.repartition(max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _batch_sums(x: np.ndarray, shap: np.ndarray, shift: np.ndarray) -> dict[str, np.ndarray]:
+    """What the means and correlations of :func:`shap_statistics` are made of, per feature."""
+    known = ~np.isnan(x)
+    v, s = np.where(known, x - shift, 0.0), np.where(known, shap, 0.0)
+    return {"rows": np.full(x.shape[1], len(x)), "positive": (shap > 0).sum(axis=0), "known": known.sum(axis=0),
+            "shap": shap.sum(axis=0), "size": np.abs(shap).sum(axis=0), "v": v.sum(axis=0), "vv": (v * v).sum(axis=0),
+            "s": s.sum(axis=0), "ss": (s * s).sum(axis=0), "vs": (v * s).sum(axis=0),
+            "v_least": np.where(known, x, np.inf).min(axis=0), "v_most": np.where(known, x, -np.inf).max(axis=0),
+            "s_least": np.where(known, shap, np.inf).min(axis=0), "s_most": np.where(known, shap, -np.inf).max(axis=0)}
+
+
+def shap_statistics(df, ens: Ensemble, batch_rows: int = 256):
+    """Per feature, over all rows: ``mean_abs_shap``, ``mean_shap``, the share of
+    positive attributions and their correlation with the feature's values.
+
+    Each batch is summed up where it is attributed, so only sums leave the
+    task.  The correlation covers rows that have the value, and is NULL if
+    value or attribution never changes.
+    """
+    paths, names = build_paths(ens), list(ens.features)
+    # Sums of squares stay exact enough if values are counted from a typical one.
+    splits = [paths.node_thr[(paths.node_feat == i) & np.isfinite(paths.node_thr)] for i in range(len(names))]
+    shift = np.array([np.median(t) if len(t) else 0.0 for t in splits])
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
+            for at in range(0, len(x), SUMMED_ROWS):
+                part = x[at:at + SUMMED_ROWS]
+                shap = np.concatenate([shap_batch(part[i:i + batch_rows], paths) for i in range(0, len(part), batch_rows)])
+                yield pd.DataFrame({"feature": names} | _batch_sums(part, shap, shift))
+
+    whole = ("rows", "positive", "known")
+    sums = ("shap", "size", "v", "vv", "s", "ss", "vs")
+    ends = ("v_least", "v_most", "s_least", "s_most")
+    schema = ", ".join(["feature string", *(f"`{c}` long" for c in whole), *(f"`{c}` double" for c in (*sums, *ends))])
+    total = _spread(df.select(*names)).mapInPandas(run, schema).groupBy("feature").agg(
+        *[F.sum(c).alias(c) for c in (*whole, *sums)], *[(F.min if "least" in c else F.max)(c).alias(c) for c in ends])
+
+    def spread_of(a: str, b: str, product: str):
+        return F.col(product) - F.col(a) * F.col(b) / F.col("known")
+
+    varies = (F.col("v_least") < F.col("v_most")) & (F.col("s_least") < F.col("s_most"))
+    correlation = spread_of("v", "s", "vs") / F.sqrt(spread_of("v", "v", "vv") * spread_of("s", "s", "ss"))
+    return total.select(
+        "feature", (F.col("size") / F.col("rows")).alias("mean_abs_shap"), (F.col("shap") / F.col("rows")).alias("mean_shap"),
+        (F.col("positive") / F.col("rows")).alias("share_positive"), F.when(varies, correlation).alias("value_shap_correlation"))
+
+
 def with_shap(df, ens: Ensemble, batch_rows: int = 256, spread: bool = True):
     """Append ``base_value`` and ``shap`` (array in feature order) to ``df``.
 
@@ -266,7 +325,7 @@ def with_shap(df, ens: Ensemble, batch_rows: int = 256, spread: bool = True):
     """
     paths = build_paths(ens)
     if spread:
-        df = df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
+        df = _spread(df)
     schema = T.StructType(df.schema.fields + [T.StructField("base_value", T.DoubleType()),
                                               T.StructField("shap", T.ArrayType(T.DoubleType()))])
     return df.mapInPandas(shap_frame_fn(paths, ens.features, batch_rows), schema)
