@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import PURCHASE_COLUMNS, distinct_rows
-from txnrisk.operators.encoding import category_table, fit_one_hot, fit_scaler
+from txnrisk.operators.encoding import (ScalerModel, category_positions, category_table, fit_one_hot, fit_scaler,
+                                         number_categories)
 from txnrisk.operators.profile import repeated_row_count
 from txnrisk.operators.sampling import sample_exact, skip_rows, stratified_folds, stratified_split
 from txnrisk.plans.inputs import engineered, raw
@@ -94,6 +95,43 @@ SELECT """ + ", ".join(
 FROM feats, st, firsts"""
 
 
+#: Categorical columns of the sparse vectors, devices included.
+SPARSE_CATEGORIES = [*CATEGORICAL_FEATURES, "device_id"]
+
+
+def encode_sparse(feats: DataFrame, run: str) -> DataFrame:
+    """Engineered purchases as sparse vectors, by the scaling and dictionary saved in ``run``.
+
+    ``positions`` are those that are set and ``values`` their values: the
+    numeric features first, null where missing, then 1 for each category.
+    Categories that the dictionary doesn't have are left out.
+    """
+    spark = feats.sparkSession
+    scaler = ScalerModel.load(spark, f"{run}/scaler")
+    found = category_positions(feats, spark.read.parquet(f"{run}/dictionary"), SPARSE_CATEGORIES)
+    numbers = F.array(*[scaler.scaled(c) for c in NUMERIC_FEATURES])
+    return found.select(
+        F.concat(F.array(*[F.lit(i) for i in range(len(NUMERIC_FEATURES))]), "positions").alias("positions"),
+        F.concat(numbers, F.transform("positions", lambda p: F.lit(1.0))).alias("values"), "class")
+
+
+def build_sparse_purchase_matrix(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Purchases as sparse training vectors, whose columns can have very many categories.
+
+    The vectors with their labels, the dictionary of categories and the scaling
+    are written below ``output_path`` (by default a fresh folder under the
+    shared work folder); :func:`encode_sparse` applies them to later purchases.
+    """
+    home = output_path or work_path(spark, "sparse_purchase_matrix")
+    out = new_run(home)
+    feats = write_table(engineered(spark, data_dir), work_path(spark, "engineered-purchases"))
+    fit_scaler(feats, NUMERIC_FEATURES).save(spark, f"{out}/scaler")
+    write_table(number_categories(feats, SPARSE_CATEGORIES, len(NUMERIC_FEATURES)), f"{out}/dictionary")
+    result = write_table(encode_sparse(feats, out), f"{out}/table")
+    finish_run(spark, home, out)
+    return result
+
+
 def card_model_matrix(cards: DataFrame):
     """Distinct card rows with every feature standardised over those rows."""
     d = distinct_rows(cards.select(*CARD_COLUMNS))
