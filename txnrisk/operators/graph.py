@@ -23,9 +23,11 @@ def components(edges: DataFrame) -> DataFrame:
     edges, before = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
-        grown = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = grown.groupBy("a").agg(F.min("b").alias("root"))
+        # Written tables let Spark split the joins where a node has very many neighbours.
+        least = written(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")))
+        grown = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        grown = written(grown.distinct())
+        least = written(grown.groupBy("a").agg(F.min("b").alias("root")))
         down = grown.join(least, "a")
         edges = written(down.select(F.col("b").alias("a"), F.col("root").alias("b"))
                         .unionByName(least.select("a", F.col("root").alias("b"))).where("a != b").distinct())
