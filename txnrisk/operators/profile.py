@@ -263,13 +263,23 @@ def histogram(long: DataFrame, bins: dict[str, int], class_col: str | None = Non
         F.coalesce(counted["rows"], F.lit(0)).alias("rows"))
 
 
+#: Cells of the density sums are this many to a bandwidth, and each keeps so many
+#: moments: enough for twelve digits at any distance.
+_CELLS, _MOMENTS = 16, 18
+#: Bandwidths from which on the kernel is zero in double precision.
+_REACH = 39
+
+
 def density_curves(long: DataFrame, bins: dict[str, int], points: int = 200) -> DataFrame:
     """Gaussian kernel densities at ``points`` evenly spaced points over each
     feature's range, scaled to the count scale of its ``bins``-bin histogram.
 
-    Values are counted per distinct value first; each distinct value then adds
-    its weighted kernel to every grid point inside a partial aggregate, so the
-    grid expansion never crosses a shuffle uncombined.
+    Values are combined into cells much narrower than the bandwidth h.  With
+    distances in units of h, a value at u from its cell's centre adds
+    exp(-(t - u)^2 / 2) to a point at t, which is exp(-t^2 / 2) times the sum of
+    t^k / k! times u^k exp(-u^2 / 2).  So the sums of the latter over a cell,
+    one for each k, stand for all of its values, and cells times points within
+    reach are bounded however many values there are.
     """
     spark = long.sparkSession
     vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -277,24 +287,35 @@ def density_curves(long: DataFrame, bins: dict[str, int], points: int = 200) ->
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi"))
     nbins = spark.createDataFrame(list(bins.items()), "feature string, nb int")
-    stats = stats.join(F.broadcast(nbins), "feature").where(F.col("s") > 0).select(
-        "feature", "n", "lo", "hi", "nb",
-        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
-    counts = vals.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
     # One row per feature.
-    joined = counts.join(F.broadcast(stats), "feature")
-    grid = F.sequence(F.lit(1), F.lit(points))
-    expanded = joined.select("feature", "n", "lo", "hi", "nb", "h", "c", "value",
-                             F.explode(grid).alias("point"))
+    stats = F.broadcast(stats.join(F.broadcast(nbins), "feature").where(F.col("s") > 0).select(
+        "feature", "n", "lo", "hi", "nb",
+        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
+
+    centre = F.col("lo") + (F.col("cell") + 0.5) * F.col("h") / _CELLS
+    placed = vals.join(stats, "feature").withColumn(
+        "cell", F.floor((F.col("value") - F.col("lo")) / F.col("h") * _CELLS)).select(
+        "feature", "cell", ((F.col("value") - centre) / F.col("h")).alias("u"))
+    weight = F.exp(-F.col("u") * F.col("u") / 2)
+    cells = placed.groupBy("feature", "cell").agg(
+        *[F.sum(weight * F.pow("u", F.lit(float(k)))).alias(f"m{k}") for k in range(_MOMENTS)])
+
+    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    first = F.greatest(F.ceil((centre - _REACH * F.col("h") - F.col("lo")) / step) + 1, F.lit(1))
+    last = F.least(F.floor((centre + _REACH * F.col("h") - F.col("lo")) / step) + 1, F.lit(points))
     x = F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    contrib = F.col("c") * F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("h"), 2)))
-    summed = expanded.groupBy("feature", "point", "n", "lo", "hi", "nb", "h").agg(
-        F.sum(contrib).alias("__k"))
-    xo = F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    near = cells.join(stats, "feature").where(first <= last).withColumn(
+        "point", F.explode(F.sequence(first, last))).withColumn("t", (x - centre) / F.col("h"))
+    series = F.col(f"m{_MOMENTS - 1}")
+    for k in reversed(range(_MOMENTS - 1)):
+        series = F.col(f"m{k}") + series * F.col("t") / (k + 1)
+    summed = near.groupBy("feature", "point").agg(F.sum(F.exp(-F.col("t") * F.col("t") / 2) * series).alias("k"))
+
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(points).cast("long"))))
     width = (F.col("hi") - F.col("lo")) / F.col("nb")
-    dens = F.col("__k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select("feature", F.col("point").cast("int").alias("point"), xo.alias("x"),
-                         (dens * F.col("n") * width).alias("density"))
+    density = F.coalesce("k", F.lit(0.0)) / (F.col("h") * F.lit(math.sqrt(2 * math.pi))) * width
+    return grid.join(summed, ["feature", "point"], "left").select(
+        "feature", F.col("point").cast("int").alias("point"), x.alias("x"), density.alias("density"))
 
 
 def box_stats(long: DataFrame) -> DataFrame:
