@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import models as ML
 from txnrisk.operators.smote import smote
 from txnrisk.sources.sinks import TableExists, write_table
-from txnrisk.sources.tables import SchemaMismatch, read_table
+from txnrisk.sources.tables import PURCHASES, SchemaMismatch, read_table
 from txnrisk.streaming import jobs as S
 
 FEATS = ["a", "b", "c", "d", "e"]
@@ -143,3 +143,29 @@ def test_stream_resumes_without_double_counting(spark, data_root):
     batch = {r["country"]: (r["transactions"], r["frauds"])
              for r in fraud_rate_by_country(spark, f"{data_root}/sf0.001", min_rows=0).collect()}
     assert streamed == batch
+
+
+def test_totals_need_only_those_of_the_batch_before(spark, tmp_path):
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+
+    def arrive(name, devices):
+        rows = [(i, "2026-01-01 00:00:00", f"2026-01-0{d} 10:00:00", 9.5, dev, "1.2.3.4", "SEO", "Chrome", "M", 30, 0)
+                for i, (dev, d) in enumerate(devices, start=100 * ord(name[0]))]
+        table = spark.createDataFrame(rows).toDF(*PURCHASES.names).select(
+            [F.col(f.name).cast(f.dataType) for f in PURCHASES])
+        pq.write_table(table.toArrow(), source / name)
+
+    def alerts():
+        S.device_velocity_query(spark, str(source), out, out + "-checkpoint")
+        return {(r["device_id"], r["purchase_date"].day, r["transactions"]) for r in S.fold_device_alerts(spark, out).collect()}
+
+    arrive("a.parquet", [("x", 2)] * 4 + [("y", 2)] * 6)
+    assert alerts() == {("y", 2, 6)}
+    arrive("b.parquet", [("x", 2)] * 2 + [("x", 3)] * 5)
+    assert alerts() == {("y", 2, 6), ("x", 2, 6)}
+    latest = max(int(f.name[6:]) for f in (tmp_path / "out").glob("as_of=*"))
+    for old in range(latest):
+        (tmp_path / "out" / f"as_of={old}").rename(tmp_path / f"moved-{old}")
+    arrive("c.parquet", [("x", 3)])
+    assert alerts() == {("y", 2, 6), ("x", 2, 6), ("x", 3, 6)}
