@@ -62,6 +62,16 @@ def test_exact_groups_match_plain_grouping(spark):
     assert exact_dedup.exact_groups(docs.limit(0)).count() == 0
 
 
+def test_few_texts_without_a_copy_are_looked_at_again(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 100 == 0, F.col("id") % 1000).otherwise(F.col("id")).alias("v"))
+    rows = rows.withColumn("v", F.when(F.col("v") != 7, F.col("v")))
+    flagged = exact_dedup._with_shared(rows, F.col("v"), 60_000 * 8 // exact_dedup.MAP_BITS + 1, "shared")
+    copies = F.col("v") % 100 == 0
+    counts = flagged.agg(F.count_if(copies & F.col("shared")), F.count_if(copies),
+                         F.count_if(~copies & F.col("shared")), F.count_if(F.col("v").isNull() & F.col("shared"))).first()
+    assert counts[0] == counts[1] == 600 and counts[2] < 60_000 / 7 and counts[3] == 0
+
+
 def test_budget_is_shared_until_all_fit():
     sizes, weights = {"a": 100, "b": 1000, None: 1000, "d": 0}, {"a": 5, "b": 2, None: 1, "d": 3}
     target = mixing.split_budget(sizes, weights, 3150, 2)

@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.shared import ascii_lower, written
 
-#: Shared lengths and starts are remembered by a slot number below this, which
-#: bounds what is sent to every task.  Two values that meet in one slot cost a
-#: needless look at the next step and no more.
-SLOTS = 1 << 18
 #: Characters that the second step compares.
 PREFIX = 200
+#: Shared lengths and starts are remembered by one bit each, in maps of so many
+#: bits.  There are at least eight bits for each row, up to 128 MB in all, which
+#: is what every task gets.  Two values that meet in one bit cost a needless
+#: look at the next step and no more.
+MAP_BITS = 1 << 15
+MOST_MAPS = 1 << 15
 
 
-def _shared(rows: DataFrame, slot: Column, flag: str) -> DataFrame:
-    """Slots that more than one row falls into."""
-    counted = rows.groupBy(slot.alias(f"{flag}_slot")).agg(F.count(F.lit(1)).alias("n"))
-    return F.broadcast(counted.where("n > 1").select(f"{flag}_slot", F.lit(True).alias(flag)))
+def _with_shared(rows: DataFrame, value: Column, maps: int, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: whether another row may have the same ``value``.
+
+    A null value is shared with no row.
+    """
+    slot = F.pmod(F.xxhash64(value), F.lit(maps * MAP_BITS))
+    counted = rows.where(value.isNotNull()).groupBy(slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
+    shared = counted.where("_n > 1").groupBy(F.floor(F.col("_slot") / MAP_BITS).alias("_map")).agg(
+        F.bitmap_construct_agg(F.col("_slot") % MAP_BITS).alias("_bits"))
+    found = rows.withColumn("_slot", F.when(value.isNotNull(), slot)).withColumn(
+        "_map", F.floor(F.col("_slot") / MAP_BITS)).join(F.broadcast(shared), "_map", "left")
+    byte = F.substring("_bits", (F.floor(F.col("_slot") % MAP_BITS / 8) + 1).cast("int"), F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("_slot") % 8).cast("int")) == 1
+    return found.withColumn(flag, F.coalesce(bit, F.lit(False))).drop("_slot", "_map", "_bits")
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -39,20 +51,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), text.alias("_text"), *keep)
+    maps = min(MOST_MAPS, rows.count() * 8 // MAP_BITS + 1)
     length = F.octet_length("_text")
-    by_length = F.pmod(F.xxhash64(length), F.lit(SLOTS))
-    by_prefix = F.pmod(F.xxhash64(length, ascii_lower(F.substring("_text", 1, PREFIX))), F.lit(SLOTS))
-
-    sized = _shared(rows, by_length, "same_length")
-    rows = rows.withColumn("same_length_slot", by_length).join(sized, "same_length_slot", "left")
-    started = _shared(rows.where("same_length"), by_prefix, "same_start")
-    rows = (rows.withColumn("same_start_slot", F.when(F.col("same_length"), by_prefix))
-            .join(started, "same_start_slot", "left"))
+    start = F.struct(length, ascii_lower(F.substring("_text", 1, PREFIX)))
+    rows = _with_shared(rows, length, maps, "_same_length")
+    rows = _with_shared(rows, F.when(F.col("_same_length"), start), maps, "_same_start")
 
     # A text that no other can equal gets a name of its own instead of a hash.
     alone = F.concat(F.lit("-"), F.xxhash64(id_col).cast("string"))
     named = written(rows.select(F.col(id_col), *keep, F.when(
-        F.col("same_start"), F.sha2(ascii_lower(F.col("_text")), 256)).otherwise(alone).alias("_name")), "exact-names")
+        F.col("_same_start"), F.sha2(ascii_lower(F.col("_text")), 256)).otherwise(alone).alias("_name")), "exact-names")
     groups = (named.where(~F.col("_name").startswith("-")).groupBy("_name")
               .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
     # Written groups let Spark split the join where one text has very many copies.
