@@ -150,3 +150,55 @@ def test_license_templates(spark):
     assert got == {i: (n, Counter(p), c) for i, (n, p, c) in want.items()}
     with pytest.raises(ValueError):
         licenses.Automaton("[may] not start so")
+
+
+def test_whole_license_texts_are_told_by_each_mandatory_word(spark):
+    rng = random.Random(11)
+    templates = licenses.whole_texts()
+    assert {"apache-2.0-text", "bsd-text", "isc-text", "mit-text"} <= {label for label, _ in templates}
+    docs, want = [], []
+    for label, template in templates:
+        required = template
+        while "[" in required:
+            required = re.sub(r"\[[^\[\]]*\]", " ", required)
+        for text in (re.sub(r"[\[\]]", " ", template), required):
+            # Names and years are made up.
+            named = re.sub(r"\{\d+\}", lambda _: rng.choice(["Ada Ltd.", "2031 the Owners", "X"]), text)
+            docs.append(f"Copyright 2031 Ada Ltd.\n\n/* {named} */ more")
+            want.append([label])
+        # One other word in place of a mandatory one is enough to tell.
+        words = re.sub(r"\{\d+\}", "X", required)
+        places = [m.span() for m in re.finditer(r"[A-Za-z0-9]+", words) if m[0] != "X"]
+        for start, end in rng.sample(places, 15):
+            docs.append(f"{words[:start]}changed{words[end:]}")
+            want.append([])
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {r["id"]: [p["label"] for p in r["places"]] for r in licenses.scan_licenses(table, templates).collect()}
+    assert [got[i] for i in range(len(docs))] == want
+
+
+def test_automata_match_regular_expressions():
+    rng = random.Random(12)
+    for _ in range(300):
+        parts, depth = ["a"], 0
+        for _ in range(rng.randint(1, 8)):
+            parts.append(rng.choice(["a", "b", "{2}", "[", "]"]))
+            depth += {"[": 1, "]": -1}.get(parts[-1], 0)
+            if depth < 0:
+                parts.pop()
+                depth = 0
+        parts += ["]"] * depth
+        pattern = "".join({"[": "(?:", "]": ")?", "{2}": ".{0,2}"}.get(p, p) for p in parts)
+        automaton = licenses.Automaton(" ".join(parts))
+        for _ in range(20):
+            text = "".join(rng.choice("abc") for _ in range(rng.randint(1, 9)))
+            ends = [e for e in range(1, len(text) + 1) if re.fullmatch(pattern, text[:e])]
+            found = automaton.accept([c.encode() for c in text], 0) if text[0] == "a" else None
+            assert found == max(ends, default=None), (parts, text)
+
+
+def test_license_scan_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "cc by " * 50_000, 3, 4)], "doc_id long, text string, id int, places int")
+    found = licenses.scan_licenses(docs, (("cc", "cc by"),)).collect()
+    assert [(r["id"], r["n_words"], len(r["places"]), r["covered"]) for r in found] == [(1, 100_000, 50_000, 100_000)]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0

@@ -4,6 +4,8 @@ A template is a row of words.  ``[...]`` holds words that may be left out, and
 ``{n}`` stands for up to n words of any kind, such as names and years.
 Templates are compiled to automata over words.  All other words are mandatory:
 an automaton accepts a place in a text only if they all stand there in order.
+Short templates name or grant a license; those in the folder ``license_texts``
+are the whole wording of one.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -42,8 +45,17 @@ _PLAIN = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32
                for c in range(256))
 
 
+def whole_texts(folder: Path = Path(__file__).with_name("license_texts")) -> tuple[tuple[str, str], ...]:
+    """A template for each ``.txt`` file of ``folder``, labelled ``NAME-text``.
+
+    The driver reads them; tasks get the compiled automata.
+    """
+    return tuple((f"{f.stem}-text", f.read_text("utf-8")) for f in sorted(folder.glob("*.txt")))
+
+
 class Automaton:
-    """A template's states; state i waits for part i.
+    """A template's states; state i waits for part i.  Signs and case of the
+    template's words count as little as those of a text.
 
     ``step[i]`` is the word that leads on to i + 1, or None for any word, and
     ``skip[i]`` lists states that are reached from i without a word.
@@ -53,7 +65,7 @@ class Automaton:
         self.step: list[bytes | None] = []
         self.skip: dict[int, list[int]] = defaultdict(list)
         opened: list[int] = []
-        for part in re.findall(r"[\[\]]|\{\d+\}|[^\s\[\]{}]+", template):
+        for part in re.findall(r"[\[\]]|\{\d+\}|[^\[\]{}]+", template):
             if part == "[":
                 opened.append(len(self.step))
             elif part == "]":
@@ -63,7 +75,7 @@ class Automaton:
                     self.skip[len(self.step)].append(len(self.step) + 1)
                     self.step.append(None)
             else:
-                self.step.append(part.encode())
+                self.step += part.encode().translate(_PLAIN).split()
         if opened or not self.step or self.step[0] is None or 0 in self.skip:
             raise ValueError(f"a template starts with a mandatory word and closes its brackets: {template}")
 

@@ -103,7 +103,8 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     The score is the share of its words that belong to such places.
     """
     base = tuple((f"={label}", phrase) for label, phrase in LICENSE_PHRASES)
-    found = licenses.scan_licenses(_table(spark, data_dir, "documents"), base + licenses.TEMPLATES)
+    templates = base + licenses.TEMPLATES + licenses.whole_texts()
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"), templates)
     places = F.filter("places", lambda p: p["label"].startswith("="))
 
     def names(of: Column) -> Column:
