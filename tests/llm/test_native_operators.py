@@ -42,6 +42,20 @@ def test_urls_match_the_plain_version(spark):
     assert url_filter.judge_urls(pages.limit(0), table).count() == 0
 
 
+def test_rules_are_read_from_text_files(spark, tmp_path):
+    # Made-up sites and words.
+    (tmp_path / "sites.txt").write_text("# sites\n\n allow Example.com/En/ \nblock example.com\n")
+    (tmp_path / "words.txt").write_text("block *Lottery*\n")
+    rules = url_filter.read_rules(spark, str(tmp_path))
+    want = {"http://www.example.com/En/lottery": "allow", "http://example.com/en/": "block", "http://example.com": "block",
+            "http://a.org/LOTTERY-1": "block", "http://a.org/lotteryx": "allow", "http://notexample.com/": "allow"}
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in want], "url string"), rules).collect()
+    assert {r["url"]: r["verdict"] for r in found} == want
+    (tmp_path / "more.txt").write_text("deny example.org\n")
+    with pytest.raises(Exception, match="not a rule: deny example.org"):
+        url_filter.read_rules(spark, str(tmp_path)).collect()
+
+
 def test_exact_groups_match_plain_grouping(spark):
     rng = random.Random(2)
     start = "Same start " * 30

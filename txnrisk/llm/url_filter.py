@@ -70,6 +70,31 @@ def word_rules(spark: SparkSession, words: tuple[str, ...] = UNWANTED_WORDS,
     return spark.createDataFrame(rows, "rule string, verdict string, pattern string, tokens array<string>, weight long")
 
 
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Pattern rules from text files at ``path``, one to a line.
+
+    ``block example.com/en/`` is a rule for a host and path, as in
+    ``host_rules``, and ``block *casino*`` one for a word, as in ``word_rules``;
+    ``allow`` works alike.  Blank lines and those that start with ``#`` are
+    left out, and any other line is an error.
+    """
+    line, rule = F.col("value"), r"^\s*(allow|block)\s+(\S+)\s*$"
+    checked = F.when(line.rlike(rule), F.regexp_extract(line, rule, 1)).otherwise(
+        F.raise_error(F.concat(F.lit("not a rule: "), line)))
+    rules = spark.read.text(path).where(~line.rlike(r"^\s*(#|$)")).select(
+        checked.alias("verdict"), F.regexp_extract(line, rule, 2).alias("target"))
+    is_word = F.col("target").rlike(r"^\*[A-Za-z0-9]+\*$")
+    sites = rules.where(~is_word).select(
+        "verdict", ascii_lower(F.regexp_extract("target", "^[^/]*", 0)).alias("host"),
+        F.regexp_extract("target", "^[^/]*(.*)$", 1).alias("path"))
+    word = F.lower(F.translate("target", "*", ""))
+    words = rules.where(is_word).select(
+        F.concat(F.lit("*"), word, F.lit("*")).alias("rule"), "verdict",
+        F.concat(F.lit("(?i)(?<![a-z0-9])"), word, F.lit("(?![a-z0-9])")).alias("pattern"),
+        F.array(word).alias("tokens"), F.lit(0).cast("long").alias("weight"))
+    return host_rules(sites).unionByName(words)
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """One row for each distinct URL: ``url``, ``host``, ``path``, and
     ``rule``, ``verdict`` and ``weight`` of the heaviest rule that fits.
