@@ -296,9 +296,10 @@ def density_curves(long: DataFrame, bins: dict[str, int], points: int = 200) ->
     placed = vals.join(stats, "feature").withColumn(
         "cell", F.floor((F.col("value") - F.col("lo")) / F.col("h") * _CELLS)).select(
         "feature", "cell", ((F.col("value") - centre) / F.col("h")).alias("u"))
-    weight = F.exp(-F.col("u") * F.col("u") / 2)
-    cells = placed.groupBy("feature", "cell").agg(
-        *[F.sum(weight * F.pow("u", F.lit(float(k)))).alias(f"m{k}") for k in range(_MOMENTS)])
+    terms = [F.exp(-F.col("u") * F.col("u") / 2)]
+    for _ in range(_MOMENTS - 1):
+        terms.append(terms[-1] * F.col("u"))
+    cells = placed.groupBy("feature", "cell").agg(*[F.sum(t).alias(f"m{k}") for k, t in enumerate(terms)])
 
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     first = F.greatest(F.ceil((centre - _REACH * F.col("h") - F.col("lo")) / step) + 1, F.lit(1))
