@@ -75,3 +75,12 @@ def test_scoring_and_shap_match_brute_force():
                                for t in ens.trees)
                     want += w * gain
             assert abs(phi[b, j] - want) < 1e-9
+
+
+def test_a_part_stands_for_many_leaves():
+    rng = np.random.default_rng(3)
+    ens = Ensemble("toy", ["f0", "f1", "f2"], 0.0, [_random_tree(rng, 3, 6) for _ in range(20)])
+    leaves = sum(len(t.leaf_value) for t in ens.trees)
+    parts = build_paths(ens).parts
+    assert len(parts) < leaves / 3
+    assert max(len(tests) for tests, _, _ in parts) <= 10
