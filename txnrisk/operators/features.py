@@ -11,15 +11,17 @@ from txnrisk.session import work_path
 from txnrisk.sources.sinks import write_table
 
 
-def attach_group_count(df: DataFrame, key: str, out_col: str) -> DataFrame:
+def attach_group_count(df: DataFrame, key: str, out_col: str, counted: DataFrame | None = None) -> DataFrame:
     """Rows sharing ``key`` counted over the whole table, on every row.
 
+    ``counted`` may give the same rows in a form that is cheaper to read.
+
     Counted as a pre-aggregated group-by joined back rather than a window, so
     a hot key is combined map-side.  The counts are written first: Spark splits
     the join of a hot key only where nothing but a scan is on the other side.
     A NULL key gets a NULL count.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out_col))
+    counts = (df if counted is None else counted).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out_col))
     counts = write_table(counts, work_path(df.sparkSession, out_col))
     return df.join(counts, key, "left").select(*df.columns, out_col)
 
@@ -47,9 +49,11 @@ def add_time_features(df: DataFrame) -> DataFrame:
 def engineer_purchases(clean: DataFrame, ranges: DataFrame | None) -> DataFrame:
     """Country by containing block, time features and purchase frequencies.
 
-    Without ``ranges`` there is no country column.
+    Without ``ranges`` there is no country column.  The clean rows are written
+    first, as both counts and the result read them.
     """
+    clean = write_table(clean, work_path(clean.sparkSession, "clean-purchases"))
     enriched = clean if ranges is None else lookup_contain(clean, "ip_address_int", ranges, "country")
     enriched = add_time_features(enriched)
-    enriched = attach_group_count(enriched, "user_id", "user_transaction_count")
-    return attach_group_count(enriched, "device_id", "device_transaction_count")
+    enriched = attach_group_count(enriched, "user_id", "user_transaction_count", clean)
+    return attach_group_count(enriched, "device_id", "device_transaction_count", clean)

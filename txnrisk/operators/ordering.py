@@ -101,7 +101,19 @@ def add_running(df: DataFrame, order_col: str, cols: dict[str, str],
 def add_row_number(df: DataFrame, order_col: str, out_col: str, group_cols: Sequence[str] = (),
                    tie_cols: Sequence[str] = ()) -> DataFrame:
     """1-based position of each row in ``order_col`` (then ``tie_cols``)
-    order within its group, without a single-partition window."""
-    out = df.withColumn("__one", F.lit(1))
-    out = add_running(out, order_col, {"__one": out_col}, group_cols=group_cols, tie_cols=tie_cols)
-    return out.drop("__one")
+    order within its group, without a single-partition window.
+
+    The rows are shuffled and written once: every task numbers its sorted rows, and
+    a small table tells how far a group's numbers in a task are off.
+    """
+    spark, g, b, at = df.sparkSession, list(group_cols), "__bucket", "__at"
+    order = [*g, order_col, *tie_cols]
+    cut = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    cut = write_table(cut.select("*", F.monotonically_increasing_id().alias(at), F.spark_partition_id().alias(b)),
+                      work_path(spark, "numbered-rows"))
+    parts = cut.groupBy(*g, b).agg(F.count(F.lit(1)).alias("__rows"), F.min(at).alias("__first"))
+    before = F.sum("__rows").over(Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(*g, b, (F.coalesce(before, F.lit(0)) + 1 - F.col("__first")).alias("__shift"))
+    # One row for each task, and one more for each further group in it.
+    placed = join_groups(cut, F.broadcast(parts), [*g, b], "inner")
+    return placed.withColumn(out_col, F.col(at) + F.col("__shift")).drop(at, b, "__shift")

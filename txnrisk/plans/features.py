@@ -193,15 +193,13 @@ def skip_first_rows(spark: SparkSession, data_dir: str, n: int = 10000) -> DataF
     Positions follow a stated order: purchases by user, purchase time and the
     remaining columns; card rows by Time, then V1 ... V28, Amount, Class.
     """
-    feats = engineered(spark, data_dir)
+    feats = write_table(engineered(spark, data_dir), work_path(spark, "engineered-purchases"))
     order = ["user_id", "purchase_time", "signup_time", "purchase_value", "device_id", "ip_address",
              "source", "browser", "sex", "age", "class"]
     _, scaler, encoder = purchase_model_matrix(feats)
-    p = feats.select(*order, F.array(*[scaler.scaled(c) for c in NUMERIC_FEATURES]).alias("features"),
-                     encoder.indicators().alias("indicators"))
-    p = skip_rows(p, n, order).select(
-        F.lit("ecommerce").alias("dataset"), "position", F.col("class").alias("label"), "features",
-        "indicators")
+    p = skip_rows(feats.drop("ip_address_int"), n, order).select(
+        F.lit("ecommerce").alias("dataset"), "position", F.col("class").alias("label"),
+        F.array(*[scaler.scaled(c) for c in NUMERIC_FEATURES]).alias("features"), encoder.indicators().alias("indicators"))
     cards, _ = card_model_matrix(raw(spark, data_dir, "card_transactions"))
     c = skip_rows(cards, n, CARD_COLUMNS).select(
         F.lit("cards").alias("dataset"), "position", F.col("Class").alias("label"),
