@@ -22,3 +22,17 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     assert plan(got).count("Window [") == 1
     want = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("x", "id")))
     assert sorted(map(repr, got.collect())) == sorted(repr(r) for r in want.select(*got.columns).collect())
+
+
+def test_rows_are_not_gathered_by_columns_of_few_categories(spark, tmp_path):
+    rows = spark.range(500).select((F.col("id") % 3).cast("string").alias("kind"))
+    spark.createDataFrame([("kind", "0", None), ("kind", "1", 0), ("kind", "2", 1)],
+                          "column_name string, category string, position int").write.parquet(f"{tmp_path}/dictionary")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the dictionary were large
+    try:
+        found = category_positions(rows, spark.read.parquet(f"{tmp_path}/dictionary"), ["kind"])
+        assert "SortMergeJoin" not in plan(found)
+        assert {(r["kind"], *r["positions"]) for r in found.collect()} == {("0",), ("1", 0), ("2", 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
