@@ -36,3 +36,23 @@ def test_rows_are_not_gathered_by_columns_of_few_categories(spark, tmp_path):
         assert {(r["kind"], *r["positions"]) for r in found.collect()} == {("0",), ("1", 0), ("2", 1)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Purchases and payments made up for the test."""
+    home = str(tmp_path_factory.mktemp("boxes"))
+    rows = [(i % 40, "2026-01-01 00:00:00", f"2026-01-0{2 + i % 7} {i % 24:02d}:00:00", float(i % 31), f"d{i % 9}", None,
+             "A", "B", "M", 20 + i % 40, int(i % 6 == 0)) for i in range(200)]
+    spark.createDataFrame(rows, PURCHASES).write.parquet(f"{home}/purchases.parquet")
+    cards = [(*(float(i * k % 17) for k in range(len(CARD_FEATURES))), i % 2) for i in range(60)]
+    spark.createDataFrame(cards, CARD_TRANSACTIONS).write.parquet(f"{home}/card_transactions.parquet")
+    return home
+
+
+@pytest.mark.parametrize("features", [["purchase_value", "age", "time_since_signup_hours"]])
+def test_box_plots_of_some_features_read_only_their_tables(spark, folder, features):
+    some = profiling.box_stats_by_class(spark, folder, features)
+    assert "V1" not in plan(some)
+    every = profiling.box_stats_by_class(spark, folder).where(F.col("feature").isin(features))
+    assert sorted(map(repr, some.collect())) == sorted(map(repr, every.collect())) != []

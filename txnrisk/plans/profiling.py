@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from txnrisk.operators import profile as P
 from txnrisk.operators.risk import top_k_ranked
 from txnrisk.plans.inputs import engineered_numerics, raw, with_time
 from txnrisk.plans.purchases import ENGINEERED_SQL_CTE
+from txnrisk.session import work_path
+from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import CARD_COMPONENTS, CARD_FEATURES, RAW_TABLES
 
 PURCHASE_NUMERICS = ["user_id", "purchase_value", "age", "class"]
@@ -229,27 +233,34 @@ def density_curves(spark: SparkSession, data_dir: str, points: int = 200) -> Dat
         P.density_curves(_card_long(spark, data_dir), CARD_HIST_BINS, points))
 
 
-def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot numbers per class for the compared purchase and card features."""
-    p = raw(spark, data_dir, "purchases")
-    flat = P.unpivot(p, ["purchase_value", "age"], "double", keep=["class"]) \
-        .withColumnRenamed("column_name", "feature")
-    e = engineered_numerics(spark, data_dir)
-    capped = e.select("class", F.explode(F.array(
-        F.struct(F.lit("time_since_signup_hours").alias("feature"),
-                 F.when(F.col("time_since_signup_hours") < 1000, F.col("time_since_signup_hours")).alias("value")),
-        F.struct(F.lit("device_transaction_count").alias("feature"),
-                 F.when(F.col("device_transaction_count") < 30,
-                        F.col("device_transaction_count").cast("double")).alias("value")),
-        F.struct(F.lit("user_transaction_count").alias("feature"),
-                 F.when(F.col("user_transaction_count") < 10,
-                        F.col("user_transaction_count").cast("double")).alias("value")),
-    )).alias("f")).select("f.feature", "class", "f.value")
-    cards = P.unpivot(raw(spark, data_dir, "card_transactions"), ["Amount"] + CARD_COMPONENTS[:8],
-                      "double", keep=["Class"]).select(
-        F.col("column_name").alias("feature"), F.col("Class").alias("class"), "value")
-    long = flat.select("feature", "class", "value").unionByName(capped).unionByName(cards)
-    return P.box_stats(long.where(F.col("value").isNotNull()))
+#: Box-plot features: stored purchase columns, engineered ones with the value they stay below, and card columns.
+BOX_PURCHASE = ["purchase_value", "age"]
+BOX_ENGINEERED = {"time_since_signup_hours": 1000, "device_transaction_count": 30, "user_transaction_count": 10}
+BOX_CARD = ["Amount"] + CARD_COMPONENTS[:8]
+
+
+def box_stats_by_class(spark: SparkSession, data_dir: str, features: list[str] | None = None) -> DataFrame:
+    """Box-plot numbers per class for the compared purchase and card features,
+    or for some ``features`` of them; only their tables are then read."""
+    def chosen(names) -> list[str]:
+        return [n for n in names if features is None or n in features]
+
+    def long(table: DataFrame, names: list[str], label: str = "class") -> DataFrame:
+        return P.unpivot(table, names, "double", keep=[label]).select(
+            F.col("column_name").alias("feature"), F.col(label).alias("class"), "value")
+
+    parts = []
+    if names := chosen(BOX_PURCHASE):
+        parts.append(long(raw(spark, data_dir, "purchases"), names))
+    if names := chosen(BOX_ENGINEERED):
+        counts = set(names) - {"time_since_signup_hours"}
+        e = (engineered_numerics if counts else with_time)(spark, data_dir)
+        capped = e.select("class", *[F.when(F.col(n) < BOX_ENGINEERED[n], F.col(n)).alias(n) for n in names])
+        # Quartiles and whiskers take several passes.
+        parts.append(long(write_table(capped, work_path(spark, "box-values")), names))
+    if names := chosen(BOX_CARD):
+        parts.append(long(raw(spark, data_dir, "card_transactions"), names, "Class"))
+    return P.box_stats(reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull()))
 
 
 def card_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

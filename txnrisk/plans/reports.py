@@ -48,8 +48,7 @@ def explore_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["transactions", "frauds", "fraud_rate"]),
         to_report(profiling.purchase_histograms(spark, d), "histograms", ["feature", "class", "bin"],
                   ["lower", "upper", "rows"]),
-        to_report(profiling.box_stats_by_class(spark, d).where(
-            F.col("feature").isin("purchase_value", "age", "time_since_signup_hours")),
+        to_report(profiling.box_stats_by_class(spark, d, ["purchase_value", "age", "time_since_signup_hours"]),
             "box_plots", ["feature", "class"],
             ["rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         to_report(profiling.class_share_by_source_and_browser(spark, d), "crosstabs", ["column_name", "value"],
@@ -73,9 +72,7 @@ def explore_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         to_report(profiling.class_distribution(spark, d).where(F.col("dataset") == "cards"),
                   "class_balance", ["label"], ["rows", "pct"]),
         to_report(profiling.card_histograms(spark, d), "histograms", ["feature", "bin"], ["lower", "upper", "rows"]),
-        to_report(profiling.box_stats_by_class(spark, d).where(
-            ~F.col("feature").isin("purchase_value", "age", "time_since_signup_hours",
-                                   "device_transaction_count", "user_transaction_count")),
+        to_report(profiling.box_stats_by_class(spark, d, profiling.BOX_CARD),
             "box_plots", ["feature", "class"],
             ["rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         to_report(profiling.card_label_correlations(spark, d), "label_correlations", ["feature"], ["correlation"]),
