@@ -50,7 +50,7 @@ def folder(spark, tmp_path_factory):
     return home
 
 
-@pytest.mark.parametrize("features", [["purchase_value", "age", "time_since_signup_hours"]])
+@pytest.mark.parametrize("features", [["purchase_value", "age", "time_since_signup_hours"], list(profiling.BOX_ENGINEERED)])
 def test_box_plots_of_some_features_read_only_their_tables(spark, folder, features):
     some = profiling.box_stats_by_class(spark, folder, features)
     assert "V1" not in plan(some)

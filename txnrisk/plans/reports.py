@@ -86,9 +86,7 @@ def explore_engineered_features(spark: SparkSession, data_dir: str) -> DataFrame
     return _union([
         to_report(purchases.counts_by_hour_weekday_class(spark, d), "time_patterns",
                   ["dimension", "value", "class"], ["rows"]),
-        to_report(profiling.box_stats_by_class(spark, d).where(
-            F.col("feature").isin("time_since_signup_hours", "device_transaction_count",
-                                  "user_transaction_count")),
+        to_report(profiling.box_stats_by_class(spark, d, list(profiling.BOX_ENGINEERED)),
             "capped_distributions", ["feature", "class"],
             ["rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         to_report(profiling.purchase_histograms(spark, d).where(F.col("feature") == "time_since_signup_hours"),
