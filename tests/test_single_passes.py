@@ -56,3 +56,10 @@ def test_box_plots_of_some_features_read_only_their_tables(spark, folder, featur
     assert "V1" not in plan(some)
     every = profiling.box_stats_by_class(spark, folder).where(F.col("feature").isin(features))
     assert sorted(map(repr, some.collect())) == sorted(map(repr, every.collect())) != []
+
+
+def test_country_risk_needs_no_second_lookup(spark):
+    rows = spark.range(400).select(F.when(F.col("id") % 4 > 0, F.lit("X")).otherwise(F.lit("Y")).alias("country"),
+                                   (F.col("id") % 4 == 0).cast("int").alias("class"))
+    assert {(r["country"], r["transactions"], r["risky"]) for r in purchases.country_risk(rows).collect()} == {
+        ("X", 300, False), ("Y", 100, True)}

@@ -234,8 +234,12 @@ def flag_risky_countries(spark: SparkSession, data_dir: str, min_rows: int = 50,
     """Risk score per country: its fraud rate when it has ``min_rows`` clean
     purchases, else the overall rate; risky at or above ``threshold``
     (default twice the overall rate)."""
-    t = with_country(spark, data_dir)
-    per = t.groupBy("country").agg(F.count(F.lit(1)).alias("transactions"),
+    return country_risk(with_country(spark, data_dir), min_rows, threshold)
+
+
+def country_risk(purchases: DataFrame, min_rows: int = 50, threshold: float | None = None) -> DataFrame:
+    """:func:`flag_risky_countries` for clean purchases that have their ``country``."""
+    per = purchases.groupBy("country").agg(F.count(F.lit(1)).alias("transactions"),
                                    F.sum(F.col("class").cast("double")).alias("__frauds"),
                                    F.avg(F.col("class").cast("double")).alias("fraud_rate"))
     # The overall rate from the (small) per-country table, as a window over it.

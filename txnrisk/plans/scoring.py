@@ -10,7 +10,7 @@ from txnrisk.operators.cleaning import PURCHASE_COLUMNS
 from txnrisk.plans.inputs import engineered, raw
 from txnrisk.plans.pipeline import score_and_flag_purchases
 from txnrisk.plans.purchases import (CATEGORICAL_FEATURES, ENGINEERED_SQL_CTE, NUMERIC_FEATURES,
-                                     flag_risky_countries)
+                                     country_risk)
 
 LOGISTIC_MODEL = "logistic_ecommerce"
 
@@ -56,8 +56,10 @@ FROM m"""
 def evaluate_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule flags, the frauds it catches and the legitimate purchases
     it disturbs, beside all rules together and the saved boosted model."""
-    risky = flag_risky_countries(spark, data_dir).where("risky").select("country", F.lit(True).alias("risky"))
-    rows = score_and_flag_purchases(spark, data_dir).join(risky, "country", "left")
+    scored = score_and_flag_purchases(spark, data_dir)
+    risky = country_risk(scored).where("risky").select("country", F.lit(True).alias("risky"))
+    # One row for each risky country.
+    rows = scored.join(F.broadcast(risky), "country", "left")
     rules = {"quick_purchase": F.coalesce("quick_purchase", F.lit(False)), "device_velocity": F.col("device_flagged"),
              "risky_country": F.coalesce("risky", F.lit(False))}
     rules["any_rule"] = rules["quick_purchase"] | rules["device_velocity"] | rules["risky_country"]
