@@ -84,3 +84,18 @@ def test_a_part_stands_for_many_leaves():
     parts = build_paths(ens).parts
     assert len(parts) < leaves / 3
     assert max(len(tests) for tests, _, _ in parts) <= 10
+
+
+def test_outcomes_are_looked_up_for_each_feature():
+    rng = np.random.default_rng(5)
+    names = ["f0", "f1"]
+    ens = Ensemble("toy", names, 0.0, [_random_tree(rng, 2, 5) for _ in range(5)])
+    ens.trees[0].threshold[0] = None  # unknown: only a missing value can go left
+    paths = build_paths(ens)
+    assert any(len(tests) > 2 for tests, _, _ in paths.parts)
+    assert all(len(outcomes) <= 2 for outcomes in paths.outcomes)
+    # On a threshold, right beside it, beyond all of them, and missing.
+    marks = np.concatenate(paths.bounds)
+    edges = np.concatenate([marks, np.nextafter(marks, -np.inf), [-np.inf, np.inf, np.nan]])
+    x = rng.choice(edges, size=(300, 2))
+    assert np.allclose(paths.base_value + shap_batch(x, paths).sum(axis=1), margin_batch(x, build_nodes(ens)))
