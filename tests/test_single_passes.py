@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators import features
 from txnrisk.operators.encoding import category_positions
 from txnrisk.operators.ordering import add_row_number
-from txnrisk.plans import profiling, purchases
-from txnrisk.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS, PURCHASES
+from txnrisk.plans import explanation, profiling, purchases
+from txnrisk.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS, PURCHASES, SCHEMAS
 
 
 def plan(df) -> str:
@@ -63,3 +64,17 @@ def test_country_risk_needs_no_second_lookup(spark):
                                    (F.col("id") % 4 == 0).cast("int").alias("class"))
     assert {(r["country"], r["transactions"], r["risky"]) for r in purchases.country_risk(rows).collect()} == {
         ("X", 300, False), ("Y", 100, True)}
+
+
+def test_explained_purchases_are_written_without_other_columns(spark, tmp_path, monkeypatch):
+    # Made-up purchases: two differ only in their address, one is stored twice.
+    rows = [(1, "2026-01-01 10:00:00", "2026-01-01 12:00:00", 5.0, "d", address, None, None, None, 30, 0)
+            for address in ("10.0.0.1", "10.0.0.2", "10.0.0.2")]
+    model = (explanation.PURCHASE_MODEL, None, None, None, ["age", "user_transaction_count"], 0, 0, None, 0.0, None)
+    for name, content in (("purchases", rows), ("tree_nodes", []), ("model_registry", [model])):
+        spark.createDataFrame(content, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    written, write = [], features.write_table
+    monkeypatch.setattr(features, "write_table", lambda df, path: written.append(df) or write(df, path))
+    found = explanation.model_rows(spark, str(tmp_path), explanation.PURCHASE_MODEL)
+    assert set(written[0].columns) == {"user_id", "device_id", "signup_time", "purchase_time", "age"}
+    assert [tuple(r) for r in found.collect()] == [(30.0, 2.0), (30.0, 2.0)]
